@@ -21,23 +21,22 @@ SMOOTHING = 20.0
 def fit_scaler(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: n non-null values, mean and population standard deviation as ``scale``.
 
-    A constant column (min = max) or one with no values gets scale 1, so it scales to 0 rather
-    than dividing by a rounding residue. NaN counts as missing.
+    The columns are unpivoted to (column, x) and aggregated by column name, so the plan stays
+    small however many columns are scaled; partial aggregation leaves one row per column and
+    task to shuffle. A constant column (min = max) or one with no values gets scale 1, so it
+    scales to 0 rather than dividing by a rounding residue. NaN counts as missing.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(f"`{c}`").cast("double")
-        x = F.when(~F.isnan(x), x)
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    stats = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(columns):
-        scale = F.when((F.col(f"n{i}") == 0) | (F.col(f"lo{i}") == F.col(f"hi{i}")) | (F.col(f"s{i}") == 0),
-                       F.lit(1.0)).otherwise(F.col(f"s{i}"))
-        rows.append(F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("n"),
-                             F.col(f"m{i}").alias("mean"), scale.alias("scale")))
-    return stats.select(F.inline(F.array(*rows)))
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("double").alias("x")) for c in columns])))
+    x = F.when(~F.isnan("x"), F.col("x"))
+    stats = long.groupBy("column").agg(F.count(x).alias("n"), F.avg(x).alias("mean"),
+                                       F.stddev_pop(x).alias("_s"), F.min(x).alias("_lo"), F.max(x).alias("_hi"))
+    scale = F.when((F.col("n") == 0) | (F.col("_lo") == F.col("_hi")) | (F.col("_s") == 0),
+                   F.lit(1.0)).otherwise(F.col("_s"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return (names.join(stats, "column", "left")
+            .select("column", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean",
+                    F.coalesce(scale, F.lit(1.0)).alias("scale")))
 
 
 def scaler_params(state: DataFrame, columns: list[str]) -> dict[str, tuple[float | None, float]]:

@@ -113,7 +113,8 @@ def token_vocabulary(df: DataFrame, stop_words: DataFrame | list[str] | None,
     """
     stop = stop_word_array(stop_words)
     tokens = F.concat(*[tokens_expr(c, stop) for c in columns])
-    exploded = df.select(F.monotonically_increasing_id().alias("_row"), F.explode(tokens).alias("token"))
+    exploded = (df.withColumn("_row", F.monotonically_increasing_id())
+                .select("_row", F.explode(tokens).alias("token")))
     per_row = exploded.groupBy("_row", "token").agg(F.count(F.lit(1)).alias("_k"))
     vocab = per_row.groupBy("token").agg(F.sum("_k").alias("occurrences"),
                                          F.count(F.lit(1)).alias("listing_rows"))

@@ -14,20 +14,30 @@ def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def _nan_free(name: str, type_sql: str) -> str:
+    x = f"CAST(`{name}` AS {type_sql})"
+    return f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END AS `{name}`"
+
+
 def clean_nans(df: DataFrame) -> DataFrame:
     """Turns NaN into null in every float or double column, in one projection."""
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            cols.append(nan_to_null(F.col(f.name)).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    exprs = [_nan_free(f.name, f.dataType.simpleString())
+             if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else f"`{f.name}`"
+             for f in df.schema.fields]
+    return df.selectExpr(*exprs)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Selects and casts the schema's columns by name, in schema order."""
-    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+def conform(df: DataFrame, schema: T.StructType, nan_to_null_floats: bool = True) -> DataFrame:
+    """Selects and casts the schema's columns by name, in schema order, optionally turning NaN
+    into null on the way, all in one projection."""
+    exprs = []
+    for f in schema.fields:
+        t = f.dataType.simpleString()
+        if nan_to_null_floats and isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            exprs.append(_nan_free(f.name, t))
+        else:
+            exprs.append(f"CAST(`{f.name}` AS {t}) AS `{f.name}`")
+    return df.selectExpr(*exprs)
 
 
 def read_listings(spark: SparkSession, path: str, labelled: bool | None = None,
@@ -51,4 +61,4 @@ def read_listings(spark: SparkSession, path: str, labelled: bool | None = None,
         if labelled is None:
             labelled = LABEL in raw.columns
         schema = listing_schema(labelled)
-    return clean_nans(conform(raw, schema))
+    return conform(raw, schema)
