@@ -1,6 +1,6 @@
 -- Zero-fill every double column except the two age columns; NaN counts as missing.
 SELECT id,
-       coalesce(CASE WHEN isnan(COLUMNS(* EXCLUDE (id, ItemID, SellerID, brand_name, name_rus, description, CommercialTypeName4, resolution, item_time_alive, seller_time_alive))) THEN NULL ELSE COLUMNS(* EXCLUDE (id, ItemID, SellerID, brand_name, name_rus, description, CommercialTypeName4, resolution, item_time_alive, seller_time_alive)) END, 0.0),
-       CASE WHEN isnan(item_time_alive) THEN NULL ELSE item_time_alive END AS item_time_alive,
-       CASE WHEN isnan(seller_time_alive) THEN NULL ELSE seller_time_alive END AS seller_time_alive
+       coalesce(CASE WHEN (lower(CAST(COLUMNS(* EXCLUDE (id, ItemID, SellerID, brand_name, name_rus, description, CommercialTypeName4, resolution, item_time_alive, seller_time_alive)) AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE COLUMNS(* EXCLUDE (id, ItemID, SellerID, brand_name, name_rus, description, CommercialTypeName4, resolution, item_time_alive, seller_time_alive)) END, 0.0),
+       CASE WHEN (lower(CAST(item_time_alive AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE item_time_alive END AS item_time_alive,
+       CASE WHEN (lower(CAST(seller_time_alive AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE seller_time_alive END AS seller_time_alive
 FROM listings

@@ -1,7 +1,7 @@
 -- Price against the exact median price of the listing's category.
 WITH p AS (
   SELECT id, coalesce(CommercialTypeName4, '__MISSING__') AS category,
-         coalesce(CASE WHEN isnan(PriceDiscounted) THEN NULL ELSE PriceDiscounted END, 0.0) AS price
+         coalesce(CASE WHEN (lower(CAST(PriceDiscounted AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE PriceDiscounted END, 0.0) AS price
   FROM listings
 ),
 m AS (SELECT category, median(price)::DOUBLE AS category_median FROM p GROUP BY category)

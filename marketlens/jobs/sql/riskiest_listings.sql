@@ -11,7 +11,7 @@ b AS (
   SELECT id, resolution,
          trim(regexp_replace(lower(coalesce(brand_name, '__MISSING__')), '[^a-zа-яё0-9]+', ' ', 'g')) AS brand,
          coalesce(CommercialTypeName4, '__MISSING__') AS cat,
-         coalesce(CASE WHEN isnan(PriceDiscounted) THEN NULL ELSE PriceDiscounted END, 0.0) AS price
+         coalesce(CASE WHEN (lower(CAST(PriceDiscounted AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE PriceDiscounted END, 0.0) AS price
   FROM kept
 ),
 g AS (SELECT avg(resolution::DOUBLE) AS g FROM b),
