@@ -28,6 +28,8 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, keys: list[str] | str, how:
                 broadcast_rows: int = BROADCAST_ROWS, hot_share: float = HOT_SHARE) -> DataFrame:
     """``fact.join(lookup, keys, how)`` for a lookup side with unique keys, safe under key skew."""
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if fact.isStreaming:
+        return fact.join(F.broadcast(lookup) if row_count_at_most(lookup, broadcast_rows) else lookup, keys, how)
     if row_count_at_most(lookup, broadcast_rows):
         return fact.join(F.broadcast(lookup), keys, how)
     counts = fact.groupBy(*keys).count()
