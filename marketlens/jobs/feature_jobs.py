@@ -23,14 +23,16 @@ from marketlens.sources.feature_files import read_feature_csv, write_feature_csv
 log = logging.getLogger(__name__)
 
 
-def fit_and_write(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def fit_and_write(spark: SparkSession, data_dir: str, out_dir: str, with_medians: bool = False) -> DataFrame:
     """Fits features on labelled listings; writes the feature table and the state under
-    ``out_dir``; logs the asset filter's counts. Returns the written feature table."""
+    ``out_dir`` (with category medians for row-at-a-time transforms if asked); logs the asset
+    filter's counts. Returns the written feature table."""
     listings = tb.listings(spark, data_dir)
     assets = tb.train_assets(spark, data_dir)
     coverage = asset_coverage(listings, assets).first()
     log.info("asset filter: before %d, removed %d, kept %d", *coverage)
-    features, state = FP.fit_features(listings, assets, tb.stop_words(spark, data_dir), tb.lemmas(spark, data_dir))
+    features, state = FP.fit_features(listings, assets, tb.stop_words(spark, data_dir), tb.lemmas(spark, data_dir),
+                                      with_medians=with_medians)
     features.write.mode("overwrite").parquet(f"{out_dir}/train_features")
     FP.write_state(state, f"{out_dir}/state")
     return spark.read.parquet(f"{out_dir}/train_features")

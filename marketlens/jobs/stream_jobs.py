@@ -21,7 +21,7 @@ def table_glob(data_dir: str, name: str) -> str:
 
 
 def _state(spark: SparkSession, data_dir: str, out: str) -> FP.FeatureState:
-    fit_and_write(spark, data_dir, out)
+    fit_and_write(spark, data_dir, out, with_medians=True)
     return FP.read_state(spark, f"{out}/state")
 
 

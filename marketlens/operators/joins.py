@@ -25,12 +25,17 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, keys: list[str] | str, how: str = "left",
-                broadcast_rows: int = BROADCAST_ROWS, hot_share: float = HOT_SHARE) -> DataFrame:
-    """``fact.join(lookup, keys, how)`` for a lookup side with unique keys, safe under key skew."""
+                broadcast_rows: int = BROADCAST_ROWS, hot_share: float = HOT_SHARE,
+                lookup_rows: int | None = None) -> DataFrame:
+    """``fact.join(lookup, keys, how)`` for a lookup side with unique keys, safe under key skew.
+
+    ``lookup_rows``, when the caller already knows the lookup's row count, skips the check.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    small = (lookup_rows <= broadcast_rows) if lookup_rows is not None else row_count_at_most(lookup, broadcast_rows)
     if fact.isStreaming:
-        return fact.join(F.broadcast(lookup) if row_count_at_most(lookup, broadcast_rows) else lookup, keys, how)
-    if row_count_at_most(lookup, broadcast_rows):
+        return fact.join(F.broadcast(lookup) if small else lookup, keys, how)
+    if small:
         return fact.join(F.broadcast(lookup), keys, how)
     counts = fact.groupBy(*keys).count()
     total = counts.agg(F.sum("count")).first()[0] or 0

@@ -86,10 +86,13 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fit(prepared: DataFrame) -> FeatureState:
-    """Fits the scaler on the 48 numeric inputs and the encoder on brand, seller and category."""
+def fit(prepared: DataFrame, with_medians: bool = False) -> FeatureState:
+    """Fits the scaler on the 48 numeric inputs and the encoder on brand, seller and category;
+    with ``with_medians`` also the category medians that row-at-a-time transforms use."""
     scaler = fit_scaler(prepared, SCALED_INPUTS)
     encoder = fit_target_encoder(encoder_values(prepared, ENCODED_COLUMNS), ENCODED_COLUMNS, LABEL)
+    if not with_medians:
+        return FeatureState(scaler, encoder)
     price = F.coalesce(F.when(~F.isnan(PRICE), F.col(PRICE)), F.lit(0.0))
     priced = prepared.select(F.coalesce(F.col(CATEGORY), F.lit(MISSING)).alias("category"), price.alias("_p"))
     medians = exact_group_median(priced, "category", "_p", "category_median")
@@ -108,7 +111,7 @@ def transform(prepared: DataFrame, state: FeatureState, labelled: bool) -> DataF
 
 def fit_features(listings: DataFrame, assets: DataFrame, stop_words: DataFrame | None,
                  lemmas: DataFrame | None, presence_before_fill: bool = False,
-                 stable: bool = True) -> tuple[DataFrame, FeatureState]:
+                 stable: bool = True, with_medians: bool = False) -> tuple[DataFrame, FeatureState]:
     """Labelled raw listings to the feature table and the fitted state.
 
     Statistics use the kept rows, repeated rows included. The prepared table is checkpointed
@@ -118,7 +121,7 @@ def fit_features(listings: DataFrame, assets: DataFrame, stop_words: DataFrame |
     prepared = derive_features(kept, stop_words, lemmas, presence_before_fill)
     if stable:
         prepared = _stable(prepared)
-    state = fit(prepared)
+    state = fit(prepared, with_medians)
     return transform(prepared, state, labelled=True), state
 
 
