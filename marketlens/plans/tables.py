@@ -21,12 +21,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a table read as fewer partitions than the cluster has cores (a small file with
+    one row group) over all cores before per-row text work; a table already read as many
+    partitions, as large tables are, is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_listings(spark, table_path(data_dir, "listings"), labelled=True)
+    return spread(read_listings(spark, table_path(data_dir, "listings"), labelled=True))
 
 
 def test_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_listings(spark, table_path(data_dir, "test_listings"), labelled=False)
+    return spread(read_listings(spark, table_path(data_dir, "test_listings"), labelled=False))
 
 
 def image_files(spark: SparkSession, data_dir: str) -> DataFrame:
