@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from marketlens.functions.features import binary_cross_entropy, decide, sigmoid
 from marketlens.operators import metrics as M
