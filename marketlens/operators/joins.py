@@ -24,6 +24,13 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
+def collect_bounded(df: DataFrame, bound: int) -> list | None:
+    """The rows of ``df`` if it has at most ``bound`` rows, else None; one job, and never more
+    than bound + 1 rows reach the driver."""
+    rows = df.limit(bound + 1).collect()
+    return rows if len(rows) <= bound else None
+
+
 def lookup_join(fact: DataFrame, lookup: DataFrame, keys: list[str] | str, how: str = "left",
                 broadcast_rows: int = BROADCAST_ROWS, hot_share: float = HOT_SHARE,
                 lookup_rows: int | None = None) -> DataFrame:

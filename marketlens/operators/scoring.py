@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.features import decide, sigmoid
-from marketlens.operators.joins import row_count_at_most
+from marketlens.operators.joins import collect_bounded
 from marketlens.schema import KEYWORDS
 
 # Largest head (number of weights) inlined as literals.
@@ -20,12 +20,13 @@ def head_terms(weights: DataFrame, columns: list[str], feature: str = "feature",
     A head may name keyword flags by their keyword (``has_копия_scaled``); those resolve to the
     table's transliterated flag columns (``has_kopiya_scaled``). Unknown names raise.
     """
-    if not row_count_at_most(weights, MAX_HEAD_WEIGHTS):
+    rows = collect_bounded(weights.select(feature, weight), MAX_HEAD_WEIGHTS)
+    if rows is None:
         raise ValueError(f"head has more than {MAX_HEAD_WEIGHTS} weights")
     alias = {f"has_{w}": f"has_{k}" for k, w in KEYWORDS.items()}
     intercept, terms = 0.0, []
     present = set(columns)
-    for r in weights.select(feature, weight).collect():
+    for r in rows:
         name, w = r[0], r[1]
         if name == "intercept":
             intercept += w

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import text as tx
-from marketlens.operators.joins import lookup_join, row_count_at_most
+from marketlens.operators.joins import collect_bounded, lookup_join
 
 # Largest dictionary inlined into expressions (rows). Larger ones go through a join.
 INLINE_ROWS = 50_000
@@ -23,9 +23,10 @@ def stop_word_array(stop_words: DataFrame | list[str] | None, column: str = "wor
     if stop_words is None:
         return F.array().cast("array<string>")
     if isinstance(stop_words, DataFrame):
-        if not row_count_at_most(stop_words, INLINE_ROWS):
+        rows = collect_bounded(stop_words.select(column), INLINE_ROWS)
+        if rows is None:
             raise ValueError(f"stop-word list larger than {INLINE_ROWS} rows")
-        words = sorted({r[0] for r in stop_words.select(column).collect() if r[0] is not None})
+        words = sorted({r[0] for r in rows if r[0] is not None})
     else:
         words = sorted(set(stop_words))
     return F.array(*[F.lit(w) for w in words]).cast("array<string>") if words else F.array().cast("array<string>")
@@ -37,9 +38,10 @@ def lemma_map(lemmas: DataFrame | dict[str, str] | None,
     if lemmas is None:
         return F.create_map().cast("map<string,string>")
     if isinstance(lemmas, DataFrame):
-        if not row_count_at_most(lemmas, INLINE_ROWS):
+        rows = collect_bounded(lemmas.select(token, lemma), INLINE_ROWS)
+        if rows is None:
             return None
-        pairs = {r[0]: r[1] for r in lemmas.select(token, lemma).collect() if r[0] is not None}
+        pairs = {r[0]: r[1] for r in rows if r[0] is not None}
     else:
         pairs = dict(lemmas)
     if not pairs:
@@ -92,7 +94,7 @@ def clean_columns(df: DataFrame, columns: list[str], stop_words: DataFrame | lis
     """Full cleaning of each column: markup removed, normalised, stop words dropped, lemmas,
     joined by single spaces. Null gives ''."""
     stop = stop_word_array(stop_words)
-    m = lemma_map(lemmas) if not isinstance(lemmas, dict) else lemma_map(lemmas)
+    m = lemma_map(lemmas)
     if m is not None:
         return df.withColumns({c: tx.join_words(tx.replace_words(tokens_expr(c, stop), m)) for c in columns})
     out = df.withColumn("_row_key", F.monotonically_increasing_id())
