@@ -35,9 +35,8 @@ def _examples(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFr
     with_text = features.withColumn("_text", tx.concat_text(DESCRIPTION, NAME))
     tokens = tokenize(with_text, "_text", tb.wordpieces(spark, data_dir))
     vectors = MD.assemble_vector(tokens)
-    images = IM.read_images(tb.image_files(spark, data_dir))
     return IM.attach_images(vectors.select(ID, ITEM_ID, "input_ids", "attention_mask", "tabular", "label"),
-                            images, tb.TRAIN_IMAGES)
+                            tb.image_files(spark, data_dir), tb.TRAIN_IMAGES)
 
 
 def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
