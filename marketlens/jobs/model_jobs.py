@@ -36,7 +36,7 @@ def _examples(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFr
     tokens = tokenize(with_text, "_text", tb.wordpieces(spark, data_dir))
     vectors = MD.assemble_vector(tokens)
     return IM.attach_images(vectors.select(ID, ITEM_ID, "input_ids", "attention_mask", "tabular", "label"),
-                            tb.image_files(spark, data_dir), tb.TRAIN_IMAGES)
+                            tb.image_files(spark, data_dir), tb.TRAIN_IMAGES, black_pixels=False)
 
 
 def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +59,25 @@ def embed_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuse_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabular, text and image vectors of every labelled feature row, concatenated in that order."""
-    examples = _examples(spark, data_dir, _features(spark, data_dir))
+    """Tabular, text and image vectors of every labelled feature row, concatenated in that order.
+
+    Images are reduced to vectors once per file, before any join; listings then join the
+    512-wide vectors by item, and a listing without a decodable PNG takes the vector of the
+    black image, computed once.
+    """
+    features = _features(spark, data_dir)
+    with_text = features.withColumn("_text", tx.concat_text(DESCRIPTION, NAME))
+    tokens = MD.assemble_vector(tokenize(with_text, "_text", tb.wordpieces(spark, data_dir)))
     vocab = tb.wordpieces(spark, data_dir).agg(F.max("piece_id")).first()[0] + 1
-    with_text = MD.embed_text(examples, vocab_size=int(vocab))
-    tensors = IM.image_tensors(with_text, IM.MODEL_SIZE, keep=(ID, "tabular", "text_vec", "label"))
-    return MD.fuse_features(MD.embed_images(tensors)).select(ID, "fused", "label")
+    texts = MD.embed_text(tokens.select(ID, ITEM_ID, "input_ids", "attention_mask", "tabular", "label"),
+                          vocab_size=int(vocab))
+    images = IM.decoded_folder_images(tb.image_files(spark, data_dir), tb.TRAIN_IMAGES)
+    vectors = MD.embed_images(IM.image_tensors(images, IM.MODEL_SIZE, keep=("_key",))).select("_key", "image_vec")
+    black = MD.black_image_vector(spark, IM.MODEL_SIZE)
+    joined = texts.withColumn("_key", F.col(ITEM_ID).cast("string")).join(vectors, "_key", "left")
+    joined = joined.withColumn("image_vec", F.coalesce("image_vec", F.array(*[F.lit(v) for v in black])
+                                                         .cast("array<float>")))
+    return MD.fuse_features(joined).select(ID, "fused", "label")
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

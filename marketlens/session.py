@@ -14,7 +14,8 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins at run time (broadcasting sides that turn out small, splitting skewed
-    partitions), the time zone is pinned to UTC and Arrow carries data to Python workers.
+    partitions), the time zone is pinned to UTC and Arrow carries data to Python workers in
+    batches of at most 2048 rows and 64 MB, so batches of image rows stay small.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +28,7 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
         "spark.ui.enabled": "false",
     }
     conf.update(extra)
