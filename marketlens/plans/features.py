@@ -88,9 +88,14 @@ def _stable(df: DataFrame) -> DataFrame:
 
 def fit(prepared: DataFrame, with_medians: bool = False) -> FeatureState:
     """Fits the scaler on the 48 numeric inputs and the encoder on brand, seller and category;
-    with ``with_medians`` also the category medians that row-at-a-time transforms use."""
-    scaler = fit_scaler(prepared, SCALED_INPUTS)
-    encoder = fit_target_encoder(encoder_values(prepared, ENCODED_COLUMNS), ENCODED_COLUMNS, LABEL)
+    with ``with_medians`` also the category medians that row-at-a-time transforms use.
+
+    The state tables are small and checkpointed once, so applying, writing and reporting them
+    never re-aggregates the prepared table.
+    """
+    scaler = fit_scaler(prepared, SCALED_INPUTS).checkpoint(eager=True)
+    encoder = fit_target_encoder(encoder_values(prepared, ENCODED_COLUMNS), ENCODED_COLUMNS, LABEL) \
+        .checkpoint(eager=True)
     if not with_medians:
         return FeatureState(scaler, encoder)
     price = F.coalesce(F.when(~F.isnan(PRICE), F.col(PRICE)), F.lit(0.0))
