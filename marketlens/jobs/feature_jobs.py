@@ -12,7 +12,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.assets import asset_coverage
 from marketlens.operators.scoring import decide_and_score, linear_logit
 from marketlens.plans import features as FP
 from marketlens.plans import tables as tb
@@ -29,13 +28,14 @@ def fit_and_write(spark: SparkSession, data_dir: str, out_dir: str, with_medians
     filter's counts. Returns the written feature table."""
     listings = tb.listings(spark, data_dir)
     assets = tb.train_assets(spark, data_dir)
-    coverage = asset_coverage(listings, assets).first()
-    log.info("asset filter: before %d, removed %d, kept %d", *coverage)
     features, state = FP.fit_features(listings, assets, tb.stop_words(spark, data_dir), tb.lemmas(spark, data_dir),
                                       with_medians=with_medians)
     features.write.mode("overwrite").parquet(f"{out_dir}/train_features")
     FP.write_state(state, f"{out_dir}/state")
-    return spark.read.parquet(f"{out_dir}/train_features")
+    written = spark.read.parquet(f"{out_dir}/train_features")
+    before, kept = listings.count(), written.count()
+    log.info("asset filter: before %d, removed %d, kept %d", before, before - kept, kept)
+    return written
 
 
 def transform_and_write(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

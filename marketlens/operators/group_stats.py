@@ -17,12 +17,13 @@ def exact_group_median(df: DataFrame, group: str, value: str, out: str = "median
     cost nothing. Exclusive running counts over those value counts come from the chunked rank of
     ``running_position``, so a group holding a third of the rows is still spread over many
     tasks. The one or two values whose count ranges cover the middle ranks are then picked.
-    Null values are ignored; a group with none gets a null median.
+    Null values are ignored; a group with none gets a null median. The result (one row per
+    group) is checkpointed, so sizing and joining it does not repeat the ranking.
     """
     counts = (df.filter(F.col(value).isNotNull()).groupBy(group, value)
               .agg(F.count(F.lit(1)).alias("_cnt")))
     ranked = running_position(counts, [group], [F.col(value)], out="_before", weight="_cnt")
-    sizes = counts.groupBy(group).agg(F.sum("_cnt").alias("_n"))
+    sizes = ranked.groupBy(group).agg(F.sum("_cnt").alias("_n"))
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.ceil((F.col("_n") - 1) / 2)
     covers = lambda r: (F.col("_before") <= r) & (r < F.col("_before") + F.col("_cnt"))
@@ -31,7 +32,8 @@ def exact_group_median(df: DataFrame, group: str, value: str, out: str = "median
               .groupBy(group)
               .agg(F.max(F.when(covers(lo), F.col(value))).alias("_lo"),
                    F.max(F.when(covers(hi), F.col(value))).alias("_hi")))
-    return middle.select(group, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out))
+    result = middle.select(group, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out))
+    return result.checkpoint(eager=True)
 
 
 def approx_group_median(df: DataFrame, group: str, value: str, out: str = "median",

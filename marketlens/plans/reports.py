@@ -12,7 +12,7 @@ from marketlens.operators.cleaning import fill_sentinel
 from marketlens.operators.encoders import apply_target_encoder, fit_target_encoder
 from marketlens.operators.group_stats import price_vs_group_median
 from marketlens.operators.text import clean_columns
-from marketlens.schema import BRAND, DESCRIPTION, ID, KEYWORDS, LABEL, NAME
+from marketlens.schema import BRAND, CATEGORY, DESCRIPTION, ID, ITEM_ID, KEYWORDS, LABEL, NAME, PRICE
 
 
 def riskiest_listings(listings: DataFrame, assets: DataFrame, k: int = 20) -> DataFrame:
@@ -20,11 +20,13 @@ def riskiest_listings(listings: DataFrame, assets: DataFrame, k: int = 20) -> Da
     their category median, then the lowest id.
 
     Both statistics use every kept row, repeated rows included; each listing id is ranked once.
-    The final ordering keeps only the best row per task before one small merge
-    (``TakeOrderedAndProject``), so nothing is globally sorted.
+    The kept rows are narrowed to the five columns used and checkpointed, so the encoder fit,
+    the median ranking and the final join read them once. The final ordering keeps only the
+    best row per task before one small merge (``TakeOrderedAndProject``), so nothing is
+    globally sorted.
     """
-    kept = filter_with_assets(listings, assets)
-    filled = fill_sentinel(kept).withColumn(BRAND, tx.normalize_text(BRAND))
+    kept = filter_with_assets(listings.select(ID, ITEM_ID, BRAND, CATEGORY, PRICE, LABEL), assets)
+    filled = fill_sentinel(kept).withColumn(BRAND, tx.normalize_text(BRAND)).checkpoint(eager=True)
     state = fit_target_encoder(filled, [BRAND], LABEL)
     priced = price_vs_group_median(filled)
     encoded = apply_target_encoder(priced.select(ID, BRAND, "price_vs_cat_median"), state, [BRAND])
