@@ -193,6 +193,14 @@ def riskiest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.riskiest_listings(tb.listings(spark, data_dir), tb.train_assets(spark, data_dir))
 
 
+def seller_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.seller_risk_report(tb.listings(spark, data_dir))
+
+
+def duplicate_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_item_ids(tb.listings(spark, data_dir))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.operators.sampling import stratified_split as split
     return split(tb.listings(spark, data_dir), share=0.1, seed=123).select(ID, LABEL, "part")

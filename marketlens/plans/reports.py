@@ -12,7 +12,8 @@ from marketlens.operators.cleaning import fill_sentinel
 from marketlens.operators.encoders import apply_target_encoder, fit_target_encoder
 from marketlens.operators.group_stats import price_vs_group_median
 from marketlens.operators.text import clean_columns
-from marketlens.schema import BRAND, CATEGORY, DESCRIPTION, ID, ITEM_ID, KEYWORDS, LABEL, NAME, PRICE
+from marketlens.schema import (BRAND, CATEGORY, DESCRIPTION, ID, ITEM_ID, KEYWORDS, LABEL, MISSING, NAME, PRICE,
+                               SELLER)
 
 
 def riskiest_listings(listings: DataFrame, assets: DataFrame, k: int = 20) -> DataFrame:
@@ -64,3 +65,33 @@ def feature_label_rates(listings: DataFrame, stop_words: DataFrame | None, lemma
     return (long.groupBy("feature", "value")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_y") == 1).alias("positives"))
             .withColumn("positive_rate", F.col("positives") / F.col("rows")))
+
+
+def seller_risk_report(listings: DataFrame, label: str = LABEL, smoothing: float = 20.0) -> DataFrame:
+    """Sellers ranked by their smoothed counterfeit rate (the seller target encoding), then by
+    listing count, then by seller id; with rows, positives, raw rate and fake-return rows.
+
+    One partially aggregated pass per seller (a mega-seller costs no more than any other); the
+    ranking over sellers uses the chunked rank, never one task for all sellers.
+    """
+    from marketlens.operators.ranking import running_position
+    seller = F.coalesce(F.col(SELLER).cast("string"), F.lit(MISSING)).alias("seller")
+    y = F.col(label)
+    g = listings.agg(F.avg(y.cast("double"))).first()[0]
+    per = listings.groupBy(seller).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(y == 1).alias("positives"),
+        F.count_if(fx.positive("item_count_fake_returns90") == 1).alias("fake_return_rows"))
+    te = (F.col("positives") + F.lit(smoothing) * F.lit(g)) / (F.col("rows") + F.lit(smoothing))
+    scored = per.withColumn("positive_rate", F.col("positives") / F.col("rows")).withColumn("seller_te", te)
+    ranked = running_position(scored, [], [F.col("seller_te").desc(), F.col("rows").desc(), F.col("seller").asc()],
+                              out="_pos")
+    return ranked.select((F.col("_pos") + 1).cast("long").alias("rank"), "seller", "rows", "positives",
+                         "positive_rate", "fake_return_rows", "seller_te")
+
+
+def duplicate_item_ids(listings: DataFrame) -> DataFrame:
+    """Items listed under more than one listing id: ItemID, the number of distinct ids, and the
+    smallest and largest of them (exact copies of one listing do not count)."""
+    return (listings.groupBy(ITEM_ID)
+            .agg(F.countDistinct(ID).alias("listings"), F.min(ID).alias("first_id"), F.max(ID).alias("last_id"))
+            .filter(F.col("listings") > 1))
