@@ -3,6 +3,7 @@ median's rank guarantee."""
 
 import os
 import re
+import tempfile
 
 import numpy as np
 import pandas as pd
@@ -44,13 +45,17 @@ def _brand_score(brand, name):
     return 0.5 if words and min(_lev(brand, w) for w in words) <= 2 else 0.0
 
 
-def expected_features(folder):
-    raw = pd.read_parquet(os.path.join(folder, "listings.parquet"))
+INPUTS = NUMERIC_COLUMNS + ["price_vs_cat_median", "name_len", "name_word_count"] + \
+    [f"has_{k}" for k in KEYWORDS] + ["brand_in_name_score", "has_ratings", "has_brand", "has_fake_returns"]
+
+
+def prepared(folder, table="listings", split="train"):
+    raw = pd.read_parquet(os.path.join(folder, f"{table}.parquet"))
     files = pd.read_parquet(os.path.join(folder, "image_files.parquet"), columns=["path"])
     stops = set(pd.read_parquet(os.path.join(folder, "stop_words.parquet"))["word"])
     lem = pd.read_parquet(os.path.join(folder, "lemmas.parquet"))
     lemmas = dict(zip(lem["token"], lem["lemma"]))
-    train = files[files.path.str.contains("/train_images/")].path.str.extract(r"([^/]*)$")[0]
+    train = files[files.path.str.contains(f"/{split}_images/")].path.str.extract(r"([^/]*)$")[0]
     stems = set(train.str.replace(r"(?<=.)\.[^.]*$", "", regex=True))
     df = raw[raw.ItemID.astype(str).isin(stems)].copy() if stems else raw.copy()
     for c in ["brand_name", "CommercialTypeName4", "description"]:
@@ -71,22 +76,35 @@ def expected_features(folder):
     df["has_ratings"] = df.rating_1_count.notna().astype(int)
     df["has_brand"] = df.brand_name.notna().astype(int)
     df["has_fake_returns"] = (df.item_count_fake_returns90.fillna(0) > 0).astype(int)
-    inputs = NUMERIC_COLUMNS + ["price_vs_cat_median", "name_len", "name_word_count"] + \
-        [f"has_{k}" for k in KEYWORDS] + ["brand_in_name_score", "has_ratings", "has_brand", "has_fake_returns"]
-    scaled = {}
-    for c in inputs:
+    df["SellerID"] = df.SellerID.map(lambda v: "__MISSING__" if pd.isna(v) else str(int(v)))
+    return df
+
+
+def fitted_state(df):
+    scale = {}
+    for c in INPUTS:
         x = df[c].astype(float)
         sd = x.std(ddof=0)
-        sd = 1.0 if (x.count() == 0 or x.min() == x.max() or sd == 0) else sd
-        scaled[f"{c}_scaled"] = (x - x.mean()) / sd
-    df = pd.concat([df, pd.DataFrame(scaled, index=df.index)], axis=1)
+        scale[c] = (x.mean(), 1.0 if (x.count() == 0 or x.min() == x.max() or sd == 0) else sd)
     g = df.resolution.mean()
-    df["SellerID"] = df.SellerID.map(lambda v: "__MISSING__" if pd.isna(v) else str(int(v)))
+    enc = {}
     for c in ["brand_name", "SellerID", "CommercialTypeName4"]:
         stats = df.groupby(c)["resolution"].agg(["sum", "count"])
-        enc = (stats["sum"] + 20 * g) / (stats["count"] + 20)
-        df[f"{c}_te"] = df[c].map(enc)
-    return df[FEATURE_COLUMNS]
+        enc[c] = (stats["sum"] + 20 * g) / (stats["count"] + 20)
+    return scale, enc, g
+
+
+def apply_state(df, state, columns):
+    scale, enc, g = state
+    out = {f"{c}_scaled": (df[c].astype(float) - m) / sd for c, (m, sd) in scale.items()}
+    out.update({f"{c}_te": df[c].map(e).fillna(g) for c, e in enc.items()})
+    df = pd.concat([df, pd.DataFrame(out, index=df.index)], axis=1)
+    return df[columns]
+
+
+def expected_features(folder):
+    df = prepared(folder)
+    return apply_state(df, fitted_state(df), FEATURE_COLUMNS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -119,3 +137,68 @@ def test_approx_median_rank_bound(spark, small_dir):
         v, n = medians[cat], len(prices)
         assert (prices < v).sum() <= 0.51 * n and (prices > v).sum() <= 0.51 * n
         assert v in set(prices)
+
+
+def _compare(got, exp, columns):
+    assert len(got) == len(exp)
+    key = ["id", "name_rus", "description"]
+    got = got.sort_values(key).reset_index(drop=True)
+    exp = exp.sort_values(key).reset_index(drop=True)
+    for c in columns:
+        if got[c].dtype.kind == "f" or exp[c].dtype.kind == "f":
+            assert np.allclose(got[c].astype(float), exp[c].astype(float), rtol=1e-9, atol=1e-9, equal_nan=True), c
+        else:
+            assert (got[c].values == exp[c].values).all(), c
+
+
+def test_transform_features_matches_pandas(spark, small_dir):
+    from marketlens.schema import UNLABELLED_FEATURE_COLUMNS
+    state = fitted_state(prepared(small_dir))
+    exp = apply_state(prepared(small_dir, "test_listings", "test"), state, UNLABELLED_FEATURE_COLUMNS)
+    got = feature_jobs.transform_features(spark, small_dir).toPandas()
+    _compare(got, exp, UNLABELLED_FEATURE_COLUMNS)
+
+
+def test_feature_csv_round_trip(spark, small_dir):
+    written = feature_jobs.fit_features(spark, small_dir).toPandas()
+    back = feature_jobs.write_features(spark, small_dir).toPandas()
+    _compare(back, written, FEATURE_COLUMNS)
+    assert back.description.notna().all() and back.name_rus.notna().all()
+
+
+def test_feature_label_rates_matches_pandas(spark, small_dir):
+    df = prepared(small_dir)
+    raw = pd.read_parquet(os.path.join(small_dir, "listings.parquet"))
+    full = prepared_all(small_dir)
+    feats = {f"has_{w}": full[f"has_{k}"] for k, w in KEYWORDS.items()}
+    feats.update({"brand_in_name_score": full.brand_in_name_score, "has_fake_returns": full.has_fake_returns})
+    expected = {}
+    for name, values in feats.items():
+        for v, grp in full.groupby(values.astype(float)):
+            expected[(name, float(v))] = (len(grp), int((grp.resolution == 1).sum()))
+    got = {(r.feature, r.value): (r.rows, r.positives) for r in listing_jobs.feature_label_rates(spark, small_dir).collect()}
+    assert got == expected and len(raw) == len(full) and len(df) <= len(full)
+
+
+def prepared_all(folder):
+    """The prepared listing table without the image filter."""
+    files_dir = tempfile.mkdtemp(prefix="no-images-")
+    for name in ("listings", "stop_words", "lemmas"):
+        os.symlink(os.path.join(folder, f"{name}.parquet"), os.path.join(files_dir, f"{name}.parquet"))
+    pd.DataFrame({"path": pd.Series([], dtype=str)}).to_parquet(os.path.join(files_dir, "image_files.parquet"))
+    return prepared(files_dir)
+
+
+def test_downcast_profile_matches_pandas(spark, small_dir):
+    raw = pd.read_parquet(os.path.join(small_dir, "listings.parquet"))
+    got = {r.column: (r.min, r.max, r.target_type) for r in listing_jobs.downcast_numeric(spark, small_dir).collect()}
+    bounds = [("byte", -128, 127), ("short", -32768, 32767), ("int", -2 ** 31, 2 ** 31 - 1), ("long", -2 ** 63, 2 ** 63 - 1)]
+    for c in ["id", "ItemID", "SellerID", "resolution"] + NUMERIC_COLUMNS:
+        x = raw[c].dropna()
+        if c in NUMERIC_COLUMNS:
+            x = x[~np.isnan(x.astype(float))]
+            kind = "float" if len(x) and x.min() > -3.4028234663852886e38 and x.max() < 3.4028234663852886e38 else "double"
+        else:
+            kind = next((n for n, lo, hi in bounds if x.min() > lo and x.max() < hi), "long")
+        assert got[c][2] == kind, c
+        assert (got[c][0], got[c][1]) == (float(x.min()), float(x.max())), c
