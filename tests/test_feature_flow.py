@@ -202,3 +202,39 @@ def test_downcast_profile_matches_pandas(spark, small_dir):
             kind = next((n for n, lo, hi in bounds if x.min() > lo and x.max() < hi), "long")
         assert got[c][2] == kind, c
         assert (got[c][0], got[c][1]) == (float(x.min()), float(x.max())), c
+
+
+def test_state_round_trip_matches_pandas(spark, small_dir):
+    scale, enc, g = fitted_state(prepared(small_dir))
+    rows = feature_jobs.save_load_state(spark, small_dir).collect()
+    scaler = {r.column: r for r in rows if r.state == "scaler"}
+    encoder = {(r.column, r.value): r for r in rows if r.state == "encoder"}
+    assert set(scaler) == set(INPUTS)
+    for c, (m, sd) in scale.items():
+        assert np.isclose(scaler[c].mean, m, rtol=1e-12, atol=1e-12) and np.isclose(scaler[c].scale, sd, rtol=1e-12)
+        assert scaler[c].value == "" and scaler[c].global_mean is None
+    assert len(encoder) == sum(len(e) for e in enc.values())
+    for c, e in enc.items():
+        for v, x in e.items():
+            r = encoder[(c, v)]
+            assert np.isclose(r.mean, x, rtol=1e-12) and r.scale is None and np.isclose(r.global_mean, g)
+
+
+def test_predictions_match_pandas(spark, small_dir):
+    from marketlens.schema import UNLABELLED_FEATURE_COLUMNS
+    state = fitted_state(prepared(small_dir))
+    feats = apply_state(prepared(small_dir, "test_listings", "test"), state, UNLABELLED_FEATURE_COLUMNS)
+    head = pd.read_parquet(os.path.join(small_dir, "head_weights.parquet"))
+    alias = {f"has_{w}": f"has_{k}" for k, w in KEYWORDS.items()}
+    logit = pd.Series(0.0, index=feats.index)
+    for name, w in zip(head.feature, head.weight):
+        if name == "intercept":
+            logit += w
+            continue
+        col = next((lat + name[len(cyr):] for cyr, lat in alias.items() if name.startswith(cyr)), name)
+        logit += w * feats[col].fillna(0.0)
+    expected = sorted(zip(feats.id, logit.round(9)))
+    got = feature_jobs.predict_listings(spark, small_dir).collect()
+    assert sorted((r.id, round(r.logit, 9)) for r in got) == expected
+    for r in got:
+        assert r.predicted == int(r.logit > 0) and np.isclose(r.probability, 1 / (1 + np.exp(-r.logit)))
