@@ -44,7 +44,6 @@ def maintain_summaries(stream: DataFrame, out: str, checkpoint: str, available_n
          .write.mode("overwrite").parquet(f"{out}/consolidated/batch={batch_id}"))
         touched = batch.select("run_id", "epoch").distinct()
         rows = (spark.read.parquet(f"{out}/consolidated").drop("batch")
-                .join(F.broadcast(touched.select("run_id").distinct()), "run_id", "left_semi")
                 .join(touched, ["run_id", "epoch"], "left_semi"))
         current = _newest(rows, LOG_KEY)
         (epoch_history(current).drop("latest").withColumn("batch_id", F.lit(batch_id).cast("long"))
