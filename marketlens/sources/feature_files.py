@@ -18,6 +18,7 @@ def write_feature_csv(df: DataFrame, folder: str) -> None:
     apart when read back.
     """
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", NULL_MARKER).csv(folder))
 
 
@@ -25,5 +26,6 @@ def read_feature_csv(spark: SparkSession, folder: str, labelled: bool = True) ->
     """Reads a feature CSV folder with the feature table's explicit schema."""
     return (spark.read.option("header", True).option("multiLine", True).option("quote", '"')
             .option("escape", '"').option("emptyValue", "").option("nullValue", NULL_MARKER)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", False)
             .schema(feature_schema(labelled)).csv(folder))

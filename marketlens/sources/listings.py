@@ -54,6 +54,7 @@ def read_listings(spark: SparkSession, path: str, labelled: bool | None = None,
         raw = (spark.read.option("header", True).option("multiLine", True)
                .option("escape", '"').option("quote", '"')
                .option("nanValue", "NaN").option("emptyValue", "")
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .option("enforceSchema", False)
                .schema(schema).csv(path))
     else:
