@@ -1,11 +1,12 @@
 """Skew-safe lookup joins.
 
 A lookup joins a large fact table to a table holding at most one row per key (fitted encodings,
-category medians, lemma dictionaries). The lookup side is broadcast only after its row count has
-been checked. Beyond that bound it is joined with a shuffle, and keys that carry a large share of
-the fact rows (a mega-seller, the missing-brand sentinel) are split off first and joined against
-a broadcast of just their lookup rows, so no single task receives a hot key's rows. The number of
-hot keys is at most ``1 / hot_share``, which bounds that broadcast.
+category medians, lemma mappings). The lookup side is broadcast only after its row count has
+been checked. Beyond that bound it is joined with a shuffle, salted for hot keys: keys that carry
+a large share of the fact rows (a mega-seller, the missing-brand placeholder) get a salt drawn
+from a hash of each fact row, and their lookup rows are copied once per salt, so a hot key's
+rows spread over many tasks. Hot keys number at most ``1 / hot_share``, which bounds both the
+broadcast list of hot keys and the copied lookup rows.
 """
 
 from __future__ import annotations
@@ -47,9 +48,14 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, keys: list[str] | str, how:
     counts = fact.groupBy(*keys).count()
     total = counts.agg(F.sum("count")).first()[0] or 0
     threshold = max(1, int(total * hot_share))
-    hot = counts.filter(F.col("count") >= threshold).select(*keys)
-    hot_fact = fact.join(F.broadcast(hot), keys, "left_semi")
-    cold_fact = fact.join(F.broadcast(hot), keys, "left_anti")
-    hot_lookup = lookup.join(F.broadcast(hot), keys, "left_semi")
-    return (hot_fact.join(F.broadcast(hot_lookup), keys, how)
-            .unionByName(cold_fact.join(lookup, keys, how)))
+    hot = counts.filter(F.col("count") >= threshold).select(*keys).withColumn("_hot", F.lit(True))
+    salts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+    salted_fact = (fact.join(F.broadcast(hot), keys, "left")
+                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+                   .drop("_hot"))
+    salted_lookup = (lookup.join(F.broadcast(hot), keys, "left")
+                     .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                                     .otherwise(F.array(F.lit(0)))))
+                     .drop("_hot"))
+    return salted_fact.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
