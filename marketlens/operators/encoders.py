@@ -94,13 +94,6 @@ def fit_target_encoder(df: DataFrame, columns: list[str] = (BRAND, SELLER, CATEG
         g.alias("global_mean"))
 
 
-def global_mean_of(state: DataFrame) -> float:
-    row = state.select("global_mean").limit(1).collect()
-    if not row:
-        raise ValueError("encoder state is empty")
-    return row[0][0]
-
-
 def apply_target_encoder(df: DataFrame, state: DataFrame, columns: list[str] = (BRAND, SELLER, CATEGORY),
                          suffix: str = "_te", global_mean: float | None = None) -> DataFrame:
     """Adds ``<c>_te``: the fitted encoding of the row's value, or the global mean when the

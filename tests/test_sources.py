@@ -48,3 +48,16 @@ def test_asset_filter_fallbacks(spark):
     assert (cov.rows_before, cov.rows_removed, cov.rows_kept) == (4, 0, 4)
     cov = asset_coverage(listings, assets).first()
     assert (cov.rows_before, cov.rows_removed, cov.rows_kept) == (4, 1, 3)
+
+
+def test_folder_listing_through_binary_file_source(spark):
+    from marketlens.operators.assets import folder_assets, list_folder
+    root = os.path.join(tempfile.mkdtemp(prefix="assets-"), "витрина", "train_images")
+    os.makedirs(root)
+    # made-up image files for the test; their bytes do not matter to the listing
+    for name in ("1.png", "2.jpg", "3.PNG", "Thumbs.db"):
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(b"x")
+    files = list_folder(spark, root)
+    got = sorted(r.asset_id for r in folder_assets(files, "file:" + root).collect())
+    assert got == ["1", "2", "3", "Thumbs"]
