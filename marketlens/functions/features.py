@@ -65,7 +65,23 @@ def binary_cross_entropy(logit: Column | str, label: Column | str) -> Column:
     return F.greatest(z, F.lit(0.0)) - z * y + F.log1p(F.exp(-F.abs(z)))
 
 
-def decide(logit: Column | str) -> Column:
-    """Predicted class: 1 if the logit is above 0, else 0 (NaN gives 0)."""
+def decide(logit: Column | str, round_logit: bool = False) -> Column:
+    """Predicted class: 1 if the logit is above 0, else 0 (NaN gives 0).
+
+    ``round_logit`` instead rounds the raw logit half to even, as a model trained without a
+    final sigmoid and scored by rounding does; the "classes" are then any integers.
+    """
     z = _col(logit)
+    if round_logit:
+        return F.when(F.isnan(z), F.lit(0)).otherwise(F.bround(z, 0).cast("int"))
     return F.when(F.isnan(z), F.lit(0)).otherwise((z > 0).cast("int"))
+
+
+def half_precision(x: Column | str) -> Column:
+    """Rounds a double to the nearest IEEE half-precision value (ties to even), as storing it
+    in 16 bits would: rint(x / s) * s with s = 2^(max(floor(log2 |x|), -14) - 10); 0 and null
+    pass through."""
+    x = _col(x)
+    e = F.greatest(F.floor(F.log2(F.abs(x))), F.lit(-14)) - 10
+    s = F.pow(F.lit(2.0), e)
+    return F.when(x == 0, x).otherwise(F.rint(x / s) * s)

@@ -24,8 +24,9 @@ from marketlens.operators.encoders import (apply_scaler, apply_target_encoder, e
                                            fit_scaler, fit_target_encoder)
 from marketlens.operators.group_stats import exact_group_median, price_vs_group_median
 from marketlens.operators.text import clean_columns
-from marketlens.schema import (BRAND, CATEGORY, DESCRIPTION, ENCODED_COLUMNS, FEATURE_COLUMNS, KEYWORDS,
-                               LABEL, MISSING, NAME, PRICE, SCALED_INPUTS, UNLABELLED_FEATURE_COLUMNS)
+from marketlens.schema import (BRAND, CATEGORY, DESCRIPTION, ENCODED_COLUMNS, ENCODED_OUTPUTS, FEATURE_COLUMNS,
+                               KEYWORDS, LABEL, MISSING, NAME, PRICE, SCALED_INPUTS, SCALED_OUTPUTS,
+                               UNLABELLED_FEATURE_COLUMNS)
 
 log = logging.getLogger(__name__)
 
@@ -105,18 +106,24 @@ def fit(prepared: DataFrame, with_medians: bool = False) -> FeatureState:
     return FeatureState(scaler, encoder, medians, overall[1] if overall else None)
 
 
-def transform(prepared: DataFrame, state: FeatureState, labelled: bool) -> DataFrame:
-    """Scales and encodes a prepared table with ``state``; returns the feature table columns."""
+def transform(prepared: DataFrame, state: FeatureState, labelled: bool, half: bool = False) -> DataFrame:
+    """Scales and encodes a prepared table with ``state``; returns the feature table columns.
+
+    ``half`` rounds the scaled and encoded values to half precision, as a table stored with
+    16-bit floats holds them."""
     scaled = apply_scaler(prepared, state.scaler, SCALED_INPUTS)
     values = encoder_values(scaled, ENCODED_COLUMNS)
     encoded = apply_target_encoder(values, state.encoder, ENCODED_COLUMNS)
     cols = FEATURE_COLUMNS if labelled else UNLABELLED_FEATURE_COLUMNS
-    return encoded.select(*[F.col(f"`{c}`") for c in cols])
+    numeric = set(SCALED_OUTPUTS + ENCODED_OUTPUTS)
+    return encoded.select(*[fx.half_precision(f"`{c}`").alias(c) if half and c in numeric else F.col(f"`{c}`")
+                            for c in cols])
 
 
 def fit_features(listings: DataFrame, assets: DataFrame, stop_words: DataFrame | None,
                  lemmas: DataFrame | None, presence_before_fill: bool = False,
-                 stable: bool = True, with_medians: bool = False) -> tuple[DataFrame, FeatureState]:
+                 stable: bool = True, with_medians: bool = False,
+                 half: bool = False) -> tuple[DataFrame, FeatureState]:
     """Labelled raw listings to the feature table and the fitted state.
 
     Statistics use the kept rows, repeated rows included. The prepared table is checkpointed
@@ -127,12 +134,13 @@ def fit_features(listings: DataFrame, assets: DataFrame, stop_words: DataFrame |
     if stable:
         prepared = _stable(prepared)
     state = fit(prepared, with_medians)
-    return transform(prepared, state, labelled=True), state
+    return transform(prepared, state, labelled=True, half=half), state
 
 
 def transform_features(listings: DataFrame, assets: DataFrame, state: FeatureState,
                        stop_words: DataFrame | None, lemmas: DataFrame | None,
-                       presence_before_fill: bool = False, fitted_medians: bool = False) -> DataFrame:
+                       presence_before_fill: bool = False, fitted_medians: bool = False,
+                       half: bool = False) -> DataFrame:
     """Unlabelled raw listings to the feature table using ``state``; nothing is refitted.
 
     Category medians are the table's own (as the labelled side does), or with
@@ -145,7 +153,7 @@ def transform_features(listings: DataFrame, assets: DataFrame, state: FeatureSta
                                    medians=state.medians, default_median=state.overall_median)
     else:
         prepared = derive_features(kept, stop_words, lemmas, presence_before_fill)
-    return transform(prepared, state, labelled=False)
+    return transform(prepared, state, labelled=False, half=half)
 
 
 def write_state(state: FeatureState, folder: str) -> None:

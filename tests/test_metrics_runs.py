@@ -88,3 +88,17 @@ def test_step_throughput(spark):
     log = spark.createDataFrame(rows, "run_id long, epoch int, step long, phase string, metric string, value double, n long, ts timestamp")
     got = {r.step: r.steps_per_sec for r in RU.step_throughput(log).collect()}
     assert got == {0: None, 1: 2.0, 2: 2.0, 3: 2.0}
+
+
+def test_parity_options(spark):
+    from marketlens.functions.features import half_precision
+    z = spark.createDataFrame([(v,) for v in (-2.3, -0.5, 0.5, 0.6, 1.5)], "z double")
+    assert [r[0] for r in z.select(decide("z", round_logit=True)).collect()] == [-2, 0, 0, 1, 2]
+    x = spark.createDataFrame([(0.1,), (1234.567,), (0.0,), (None,), (-3.0,)], "x double")
+    import numpy as np
+    got = [r[0] for r in x.select(half_precision("x")).collect()]
+    assert got[:2] == [0.0999755859375, 1235.0] and got[2] == 0.0 and got[3] is None
+    assert got[4] == float(np.float16(-3.0))
+    vals = np.random.default_rng(3).normal(0, 50, 500)
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    assert [r[0] for r in df.select(half_precision("x")).collect()] == [float(np.float16(v)) for v in vals]
