@@ -47,7 +47,14 @@ def join_words(tokens: Column) -> Column:
     return F.array_join(tokens, " ")
 
 
-def concat_text(description: Column | str, name: Column | str, sep: str = " [SEP] ") -> Column:
-    """Description, separator, name; a missing part counts as ''."""
-    return F.concat(F.coalesce(_col(description), F.lit("")), F.lit(sep),
-                    F.coalesce(_col(name), F.lit("")))
+def concat_text(description: Column | str, name: Column | str, sep: str = " [SEP] ",
+                empty_text: str = "") -> Column:
+    """Description, separator, name; a missing or empty part counts as ``empty_text``.
+
+    ``empty_text="nan"`` reproduces tables whose empty cleaned texts were read back from CSV as
+    missing values and then turned into the text 'nan'.
+    """
+    def part(c: Column | str) -> Column:
+        x = _col(c)
+        return F.when(x.isNull() | (x == ""), F.lit(empty_text)).otherwise(x)
+    return F.concat(part(description), F.lit(sep), part(name))

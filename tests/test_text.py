@@ -78,3 +78,10 @@ def test_brand_match_score(spark):
     df = spark.createDataFrame([(b, n) for b, n, _ in cases], "b string, n string")
     got = [r[0] for r in df.select(fx.brand_match_score("b", "n")).collect()]
     assert got == [c[2] for c in cases]
+
+
+def test_concat_text_and_parity_option(spark):
+    df = spark.createDataFrame([("a b", "c"), ("", ""), (None, "x")], "d string, n string")
+    assert [r[0] for r in df.select(tx.concat_text("d", "n")).collect()] == ["a b [SEP] c", " [SEP] ", " [SEP] x"]
+    assert [r[0] for r in df.select(tx.concat_text("d", "n", empty_text="nan")).collect()] == \
+        ["a b [SEP] c", "nan [SEP] nan", "nan [SEP] x"]
