@@ -1,9 +1,10 @@
 """Description and name cleaning: markup removal, normalisation, stop words and lemmas.
 
-Stop-word lists and lemma dictionaries are small reference tables. After a row-count check they
+Stop-word lists and small lemma dictionaries are reference tables. After a row-count check they
 are gathered into one array or map literal, which Spark ships with each task, so the cleaning of
-every row stays a chain of JVM expressions with no shuffle. A dictionary above the bound is
-applied instead per distinct token with a skew-safe lookup join, then regrouped by row.
+every row stays a chain of JVM expressions with no shuffle. A lemma dictionary above the bound
+(a full morphological dictionary has millions of forms) is applied instead per distinct token
+with a skew-safe lookup join, then regrouped by row.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from marketlens.functions import text as tx
 from marketlens.operators.joins import collect_bounded, lookup_join
 
-# Largest dictionary inlined into expressions (rows). Larger ones go through a join.
-INLINE_ROWS = 50_000
+# Largest lemma dictionary inlined as a map literal (rows). Map lookups scan the keys, so larger
+# dictionaries go through a join on distinct tokens instead.
+INLINE_ROWS = 1_000
+# Largest stop-word list inlined as an array literal.
+MAX_STOP_WORDS = 10_000
 
 
 def stop_word_array(stop_words: DataFrame | list[str] | None, column: str = "word") -> Column:
@@ -23,9 +27,9 @@ def stop_word_array(stop_words: DataFrame | list[str] | None, column: str = "wor
     if stop_words is None:
         return F.array().cast("array<string>")
     if isinstance(stop_words, DataFrame):
-        rows = collect_bounded(stop_words.select(column), INLINE_ROWS)
+        rows = collect_bounded(stop_words.select(column), MAX_STOP_WORDS)
         if rows is None:
-            raise ValueError(f"stop-word list larger than {INLINE_ROWS} rows")
+            raise ValueError(f"stop-word list larger than {MAX_STOP_WORDS} rows")
         words = sorted({r[0] for r in rows if r[0] is not None})
     else:
         words = sorted(set(stop_words))
