@@ -85,3 +85,15 @@ def test_concat_text_and_parity_option(spark):
     assert [r[0] for r in df.select(tx.concat_text("d", "n")).collect()] == ["a b [SEP] c", " [SEP] ", " [SEP] x"]
     assert [r[0] for r in df.select(tx.concat_text("d", "n", empty_text="nan")).collect()] == \
         ["a b [SEP] c", "nan [SEP] nan", "nan [SEP] x"]
+
+
+def test_clean_columns_join_path_matches_map_path(spark, small_dir, monkeypatch):
+    import os
+    import marketlens.operators.text as T
+    listings = spark.read.parquet(os.path.join(small_dir, "listings.parquet")).select("id", "description", "name_rus")
+    stops = spark.read.parquet(os.path.join(small_dir, "stop_words.parquet"))
+    lemmas = spark.read.parquet(os.path.join(small_dir, "lemmas.parquet"))
+    by_map = clean_columns(listings, ["description", "name_rus"], stops, lemmas).collect()
+    monkeypatch.setattr(T, "INLINE_ROWS", 0)
+    by_join = clean_columns(listings, ["description", "name_rus"], stops, lemmas).collect()
+    assert sorted(map(tuple, by_map)) == sorted(map(tuple, by_join))
