@@ -29,9 +29,8 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw listings without exact repeated rows; logs how many rows were removed."""
-    raw = tb.listings(spark, data_dir)
-    out = C.deduplicate(raw)
-    log.info("deduplicate_listings removed %d rows", C.removed_rows(raw, out))
+    out, removed = C.deduplicate_counted(tb.listings(spark, data_dir))
+    log.info("deduplicate_listings removed %d rows", removed)
     return out
 
 

@@ -46,9 +46,19 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def removed_rows(before: DataFrame, after: DataFrame) -> int:
-    """How many rows a step removed (two counts; an action)."""
-    return before.count() - after.count()
+def deduplicate_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Distinct rows and the number of rows removed, from one aggregation.
+
+    Rows are counted per distinct row; the counted table (as large as the result) is
+    checkpointed, so the removed-row total and the returned rows read it instead of running
+    the de-duplication twice.
+    """
+    from marketlens.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
+    removed = counted.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0
+    return counted.drop("_copies"), int(removed)
 
 
 @dataclass(frozen=True)

@@ -108,3 +108,12 @@ def test_lookup_join_hot_path_matches_broadcast(spark):
     a = sorted(map(tuple, J.lookup_join(fact, lookup, "k").collect()), key=str)
     b = sorted(map(tuple, J.lookup_join(fact, lookup, "k", broadcast_rows=0, hot_share=0.1).collect()), key=str)
     assert a == b and len(a) == 351
+
+
+def test_deduplicate_counted_treats_nulls_as_equal(spark):
+    from marketlens.operators.cleaning import deduplicate_counted
+    from marketlens.sources.listings import clean_nans
+    df = clean_nans(spark.createDataFrame([(1, None, float("nan")), (1, None, None), (1, "a", 2.0), (2, "a", 2.0)],
+                                          "id long, s string, x double"))
+    out, removed = deduplicate_counted(df)
+    assert removed == 1 and out.count() == 3
