@@ -74,7 +74,7 @@ def test_resize_and_normalize_jobs(spark, small_dir, files):
         assert row.channels == 3 and np.allclose(np.array(row.tensor, dtype=np.float32), exp, atol=1e-6)
 
 
-def test_tokenize_matches_reference_wordpiece(spark, small_dir):
+def test_tokenize_matches_independent_wordpiece(spark, small_dir):
     tokenizers = pytest.importorskip("tokenizers")
     pieces = pd.read_parquet(os.path.join(small_dir, "wordpieces.parquet"))
     vocab = dict(zip(pieces.piece, pieces.piece_id.astype(int)))
