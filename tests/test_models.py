@@ -48,3 +48,25 @@ def test_augmentation_is_seeded(spark, small_dir):
     assert all(len(r.data) == r.height * r.width * 3 for r in a)
     frame = pd.DataFrame([(r.path, r.variant) for r in a], columns=["path", "variant"])
     assert frame.groupby("path").variant.nunique().max() == 2
+
+
+def test_assemble_vector_order_and_nulls(spark, small_dir):
+    from marketlens.jobs.feature_jobs import fit_and_write
+    from marketlens.operators.models import assemble_vector
+    from marketlens.schema import VECTOR_COLUMNS
+    from marketlens.session import new_work_dir
+    feats = fit_and_write(spark, small_dir, new_work_dir(spark, "vector-test"))
+    rows = assemble_vector(feats).limit(25).collect()
+    assert len(VECTOR_COLUMNS) == 52 and VECTOR_COLUMNS[0] == "ItemID"
+    for r in rows:
+        exp = [np.float32(0.0 if r[c] is None else r[c]) for c in VECTOR_COLUMNS]
+        assert len(r.tabular) == 52 and all(np.float32(a) == b for a, b in zip(r.tabular, exp))
+        assert r.label == float(r.resolution)
+
+
+def test_build_examples_shapes(spark, small_dir):
+    rows = model_jobs.build_examples(spark, small_dir).limit(3).collect()
+    for r in rows:
+        assert len(r.image) == 3 * 384 * 384 and len(r.input_ids) == 512 and len(r.attention_mask) == 512
+        assert len(r.tabular) == 52 and r.label in (0.0, 1.0)
+        assert np.isfinite(np.asarray(r.image, dtype=np.float32)).all()
