@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.ranking import running_position
-from marketlens.schema import CATEGORY, ID, MISSING, PRICE
+from marketlens.schema import CATEGORY, MISSING, PRICE
 
 
 def exact_group_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
@@ -46,8 +46,7 @@ def approx_group_median(df: DataFrame, group: str, value: str, out: str = "media
 
 
 def price_vs_group_median(df: DataFrame, price: str = PRICE, category: str = CATEGORY,
-                          approximate: bool = False, medians: DataFrame | None = None,
-                          keep: tuple[str, ...] = (ID,)) -> DataFrame:
+                          approximate: bool = False, medians: DataFrame | None = None) -> DataFrame:
     """Adds ``category``, ``category_median`` and ``price_vs_cat_median`` = price / (median + 1).
 
     Price null or NaN counts as 0; a null category is '__MISSING__'. Medians are those of
