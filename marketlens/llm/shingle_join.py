@@ -31,6 +31,7 @@ from marketlens.llm.text_blocks import mix, shingle_sets
 # Texts per key, spread over several groups, from which on only texts with many such keys use it.
 COMMON_KEY = 32
 BAND_BITS = 6
+SKETCH = 128
 
 
 def spare_keys(size: int) -> int:
@@ -44,6 +45,16 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mix(total, 4).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of some buckets, up to 255.
+
+    Every element in which two sets differ changes one of these numbers by one at most, so their
+    differences add up to no more than that of the sets.
+    """
+    counts = np.bincount((mix(shingles, 8) % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
     """The keys of a set, and whether it has fewer non-empty segments than it should publish.
 
@@ -182,19 +193,20 @@ def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # an id may stand on several rows; only the row with this very set is wanted
-            found = [(p, s.tobytes()) for p, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words))
+            found = [(p, len(s), sketch(s), s.tobytes()) for p, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words))
                      if len(s) and fingerprint(s) == p]
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())],
-                                             names=["print", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in
+                                              enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                                             names=["print", "size", "sketch", "shingles"])
 
     standing = candidates.select("print", "_id").distinct()
     texts = df.select(F.col(id_col), text_col).join(standing, F.col(id_col) == F.col("_id")).select("print", text_col)
-    sets = written(texts.mapInArrow(sets_of, "print long, shingles binary"), "candidate-sets")
+    sets = written(texts.mapInArrow(sets_of, "print long, size long, sketch binary, shingles binary"), "candidate-sets")
 
     firsts = groups.where("print != first").select(F.col("first").alias("a"), F.col("print").alias("b")).distinct()
     links = written(linked(firsts, sets, percent), "text-links")
     joined = components(links)
-    rest = cross_pairs(groups, joined, candidates, band)
+    rest = cross_pairs(groups, joined, candidates, sets, band, percent)
     links = links.union(linked(rest, sets, percent))
     whole = components(links).withColumnRenamed("node", "_node")
     grouped = members.join(whole, F.col("print") == F.col("_node"), "left").withColumn("_group", F.coalesce("component", "print"))
@@ -203,8 +215,14 @@ def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
             .select(id_col, "n_shingles", F.coalesce("_smallest", id_col).alias("component_id")))
 
 
-def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, band) -> DataFrame:
-    """Pairs that share a key but are not connected yet."""
+def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, sets: DataFrame, band, percent: int) -> DataFrame:
+    """Pairs that share a key, are not connected yet, and whose sizes and sketches allow a link."""
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16) for c in (3, 4))
+            stays = (100 + percent) * np.abs(x - y).sum(1) <= (100 - percent) * batch.column(2).to_numpy()
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(stays))
+
     placed = (groups.select("key", "print").distinct().join(joined, F.col("print") == F.col("node"), "left")
               .select("key", "print", F.coalesce("component", "print").alias("component")))
     open_keys = (placed.groupBy("key").agg(F.count("*").alias("_sets"), F.min("component").alias("_low"), F.max("component").alias("_high"))
@@ -215,5 +233,9 @@ def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, ban
              .join(candidates, ["print", "band"]).where("n >= needed").select(F.col("print").alias("_of"), F.col("band").alias("_band")))
     usable = placed.where(~common).unionByName(
         placed.where(common).join(often, (F.col("print") == F.col("_of")) & (band == F.col("_band")), "left_semi"))
-    a, b = (usable.select("key", F.col("print").alias(n), F.col("component").alias(f"{n}_component")) for n in "ab")
-    return a.join(b, "key").where("a < b and a_component != b_component").select("a", "b").distinct()
+    sketched = usable.join(sets.select(F.col("print").alias("_of"), "size", "sketch").dropDuplicates(["_of"]), F.col("print") == F.col("_of"))
+    a, b = (sketched.select("key", *[F.col(c).alias(f"{n}_{c}") for c in ("print", "component", "size", "sketch")]) for n in "ab")
+    fitting = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+    pairs = a.join(b, "key").where("a_print < b_print and a_component != b_component").where(fitting)
+    return (pairs.select("a_print", "b_print", (F.col("a_size") + F.col("b_size")).alias("sizes"), "a_sketch", "b_sketch")
+            .mapInArrow(possible, "a long, b long").distinct())
