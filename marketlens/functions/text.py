@@ -33,16 +33,6 @@ def words(c: Column | str) -> Column:
     return F.filter(F.split(_col(c), " "), lambda w: w != F.lit(""))
 
 
-def drop_words(tokens: Column, stop_words: Column) -> Column:
-    """Tokens not in the ``stop_words`` array, in order, repeats kept."""
-    return F.filter(tokens, lambda w: ~F.array_contains(stop_words, w))
-
-
-def replace_words(tokens: Column, mapping: Column) -> Column:
-    """Each token found as a key of ``mapping`` becomes its value; others are unchanged."""
-    return F.transform(tokens, lambda w: F.coalesce(F.try_element_at(mapping, w), w))
-
-
 def join_words(tokens: Column) -> Column:
     return F.array_join(tokens, " ")
 

@@ -202,7 +202,7 @@ def duplicate_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.operators.sampling import stratified_split as split
-    return split(tb.listings(spark, data_dir), share=0.1, seed=123).select(ID, LABEL, "part")
+    return split(tb.listings(spark, data_dir).select(ID, LABEL), share=0.1, seed=123).select(ID, LABEL, "part")
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import text as tx
 from marketlens.jobs.feature_jobs import fit_and_write
-from marketlens.jobs.listing_jobs import concat_text
+from marketlens.jobs.listing_jobs import concat_text, stratified_split
 from marketlens.operators import images as IM
 from marketlens.operators import models as MD
 from marketlens.operators.tokenize import tokenize_fixed as tokenize
@@ -81,12 +81,12 @@ def fuse_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.train_classifier(_features(spark, data_dir))
+    return TR.train_classifier(_features(spark, data_dir), stratified_split(spark, data_dir))
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "train_model")
-    return TR.train_model(spark, _features(spark, data_dir), out)
+    return TR.train_model(spark, _features(spark, data_dir), stratified_split(spark, data_dir), out)
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +94,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     the run's epoch history (each epoch exactly once)."""
     out = new_work_dir(spark, "resume_training")
     features = _features(spark, data_dir)
-    TR.train_model(spark, features, out, stop_after=3)
-    TR.train_model(spark, features, out)
+    parts = stratified_split(spark, data_dir)
+    TR.train_model(spark, features, parts, out, stop_after=3)
+    TR.train_model(spark, features, parts, out)
     return spark.read.parquet(f"{out}/history")

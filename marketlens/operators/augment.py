@@ -25,7 +25,7 @@ from marketlens.operators.images import PIXEL_BATCH_ROWS, resize_array
 ship_by_value()
 
 # Number of uniform draws per variant.
-DRAWS = 16
+DRAWS = 22
 
 
 def uniform_draw(seed: int, *parts: Column) -> Column:
@@ -49,7 +49,7 @@ def augment_array(img: np.ndarray, u: list[float], clahe: Callable | None = None
         out = resize_array(out[y0:y0 + ch, x0:x0 + cw], h, w)
     if u[5] < 0.2:
         dh, dw = max(1, int(h * (0.1 + 0.2 * u[6]))), max(1, int(w * (0.1 + 0.2 * u[7])))
-        y0, x0 = int(u[6] * (h - dh + 1)), int(u[7] * (w - dw + 1))
+        y0, x0 = int(u[16] * (h - dh + 1)), int(u[17] * (w - dw + 1))
         out[y0:y0 + dh, x0:x0 + dw] = 0
     x = out.astype(np.float32)
     if u[8] < 0.5:
@@ -61,7 +61,7 @@ def augment_array(img: np.ndarray, u: list[float], clahe: Callable | None = None
         grey = x.mean(axis=2, keepdims=True)
         x = (x - grey) * s + grey
         if hue_shift is not None:
-            x = hue_shift(x, u[11])
+            x = hue_shift(x, u[18])
     if u[12] < 0.7:
         pick = u[13] * 0.85
         if pick < 0.25:
@@ -70,10 +70,10 @@ def augment_array(img: np.ndarray, u: list[float], clahe: Callable | None = None
         elif pick < 0.55:
             x = x * (1 + 0.2 * (u[14] - 0.5)) + 255 * 0.2 * (u[15] - 0.5)
         else:
-            gamma = 0.9 + 0.2 * u[14]
+            gamma = 0.9 + 0.2 * u[19]
             x = 255.0 * np.power(np.clip(x, 0, 255) / 255.0, gamma)
-    if u[15] < 0.4:
-        rng = np.random.default_rng(int(u[15] * 2 ** 31))
+    if u[20] < 0.4:
+        rng = np.random.default_rng(int(u[21] * 2 ** 31))
         x = x + rng.normal(0.0, 5.0, size=x.shape)
     return np.clip(np.rint(x), 0, 255).astype(np.uint8)
 

@@ -102,18 +102,17 @@ def apply_target_encoder(df: DataFrame, state: DataFrame, columns: list[str] = (
     Each column is a skew-safe lookup join against that column's slice of the state.
     """
     columns = list(columns)
-    summary = {r[0]: (r[1], r[2]) for r in
-               state.groupBy("column").agg(F.count(F.lit(1)), F.first("global_mean")).collect()}
+    summary = dict(map(tuple, state.groupBy("column").agg(F.first("global_mean")).collect()))
     missing = [c for c in columns if c not in summary]
     if missing:
         raise ValueError(f"encoder state lacks columns: {missing}")
-    g = next(iter(summary.values()))[1] if global_mean is None else global_mean
+    g = next(iter(summary.values())) if global_mean is None else global_mean
     out = df
     for c in columns:
         lookup = (state.filter(F.col("column") == c)
                   .select(F.col("value").alias(f"_v_{c}"), F.col("encoded").alias(f"{c}{suffix}")))
         out = out.withColumn(f"_v_{c}", F.col(c).cast("string"))
-        out = lookup_join(out, lookup, f"_v_{c}", "left", lookup_rows=summary[c][0]).drop(f"_v_{c}")
+        out = lookup_join(out, lookup, f"_v_{c}", "left").drop(f"_v_{c}")
         out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(g).cast("double")))
     return out
 

@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.features import decide, sigmoid
-from marketlens.operators.joins import collect_bounded
 from marketlens.schema import KEYWORDS
 
-# Largest head (number of weights) inlined as literals.
-MAX_HEAD_WEIGHTS = 100_000
-
 
 def head_terms(weights: DataFrame, columns: list[str], feature: str = "feature",
                weight: str = "weight") -> tuple[float, list[tuple[str, float]]]:
@@ -20,9 +16,7 @@ def head_terms(weights: DataFrame, columns: list[str], feature: str = "feature",
     A head may name keyword flags by their keyword (``has_копия_scaled``); those resolve to the
     table's transliterated flag columns (``has_kopiya_scaled``). Unknown names raise.
     """
-    rows = collect_bounded(weights.select(feature, weight), MAX_HEAD_WEIGHTS)
-    if rows is None:
-        raise ValueError(f"head has more than {MAX_HEAD_WEIGHTS} weights")
+    rows = weights.select(feature, weight).collect()  # one row per feature column
     alias = {f"has_{w}": f"has_{k}" for k, w in KEYWORDS.items()}
     intercept, terms = 0.0, []
     present = set(columns)

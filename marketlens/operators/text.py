@@ -1,112 +1,89 @@
 """Description and name cleaning: markup removal, normalisation, stop words and lemmas.
 
-Stop-word lists and small lemma dictionaries are reference tables. After a row-count check they
-are gathered into one array or map literal, which Spark ships with each task, so the cleaning of
-every row stays a chain of JVM expressions with no shuffle. A lemma dictionary above the bound
-(a full morphological dictionary has millions of forms) is applied instead per distinct token
-with a skew-safe lookup join, then regrouped by row.
+A stop-word list or a lemma dictionary of any size becomes one hashed table value: an array of small
+maps, where a word's hash names its map. Spark computes that value once and ships it to the tasks, so
+every row is cleaned by JVM expressions alone, in batch and in streams, without a shuffle or a row key.
+These tables do not grow with the listings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import text as tx
-from marketlens.operators.joins import collect_bounded, lookup_join
-
-# Largest lemma dictionary inlined as a map literal (rows). Map lookups scan the keys, so larger
-# dictionaries go through a join on distinct tokens instead.
-INLINE_ROWS = 1_000
-# Largest stop-word list inlined as an array literal.
-MAX_STOP_WORDS = 10_000
-
-
-def stop_word_array(stop_words: DataFrame | list[str] | None, column: str = "word") -> Column:
-    """An array literal of the stop words (either language)."""
-    if stop_words is None:
-        return F.array().cast("array<string>")
-    if isinstance(stop_words, DataFrame):
-        rows = collect_bounded(stop_words.select(column), MAX_STOP_WORDS)
-        if rows is None:
-            raise ValueError(f"stop-word list larger than {MAX_STOP_WORDS} rows")
-        words = sorted({r[0] for r in rows if r[0] is not None})
-    else:
-        words = sorted(set(stop_words))
-    return F.array(*[F.lit(w) for w in words]).cast("array<string>") if words else F.array().cast("array<string>")
-
-
-def lemma_map(lemmas: DataFrame | dict[str, str] | None,
-              token: str = "token", lemma: str = "lemma") -> Column | None:
-    """A map literal token -> lemma, or None when the dictionary is too large to inline."""
-    if lemmas is None:
-        return F.create_map().cast("map<string,string>")
-    if isinstance(lemmas, DataFrame):
-        rows = collect_bounded(lemmas.select(token, lemma), INLINE_ROWS)
-        if rows is None:
-            return None
-        pairs = {r[0]: r[1] for r in rows if r[0] is not None}
-    else:
-        pairs = dict(lemmas)
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    keys = sorted(pairs)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(pairs[k]) for k in keys]))
-
-
-def tokens_expr(c: Column | str, stop: Column) -> Column:
+
+
+def word_table(words: DataFrame | dict[str, str] | list[str] | None, word: str, value: str | None = None) -> Column | None:
+    """A hashed table from words to values (to '' without a value column), as one column value.
+
+    Of a word that stands there twice, the largest value counts. None and empty lists give None.
+    """
+    if words is None:
+        return None
+    if not isinstance(words, DataFrame):
+        pairs = list(words.items()) if isinstance(words, dict) else [(w, "") for w in words]
+        words = SparkSession.getActiveSession().createDataFrame(pairs, "word string, value string")
+        word, value = "word", "value"
+    found = F.col(value) if value else F.lit("")
+    words = words.where(F.col(word).isNotNull()).groupBy(F.col(word).alias("k")).agg(F.max(found).alias("v"))
+    rows = words.count()
+    if not rows:
+        return None
+    buckets = 1 << max(0, rows.bit_length() - 1)
+    number = F.pmod(F.xxhash64("k"), F.lit(buckets))
+    maps = words.groupBy(number.alias("b")).agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("m"))
+    every = words.sparkSession.range(buckets).join(maps, F.col("id") == F.col("b"), "left")
+    filled = F.coalesce("m", F.create_map().cast("map<string,string>"))
+    # a map cannot be sorted, so only its number is compared
+    ordered = F.array_sort(F.collect_list(F.struct("id", filled.alias("m"))),
+                           lambda x, y: F.when(x["id"] < y["id"], -1).when(x["id"] > y["id"], 1).otherwise(0))
+    return every.agg(F.transform(ordered, lambda x: x["m"]).alias("table")).scalar()
+
+
+def look_up(table: Column, word: Column) -> Column:
+    """The value of a word in a table made by ``word_table``, or null."""
+    number = F.pmod(F.xxhash64(word), F.size(table).cast("long")).cast("int")
+    return F.try_element_at(F.get(table, number), word)
+
+
+def with_tables(df: DataFrame, **tables: Column | None) -> tuple[DataFrame, dict[str, Column | None]]:
+    """Makes word tables usable inside expressions over arrays of ``df``."""
+    present = {f"_{name}": table for name, table in tables.items() if table is not None}
+    return df.withColumns(present) if present else df, {n: F.col(f"_{n}") if t is not None else None for n, t in tables.items()}
+
+
+def tokens_expr(c: Column | str, stop: Column | None) -> Column:
     """Words of strip_html + normalize_text of ``c`` with stop words dropped."""
-    return tx.drop_words(tx.words(tx.normalize_text(tx.strip_html(c))), stop)
+    words = tx.words(tx.normalize_text(tx.strip_html(c)))
+    return words if stop is None else F.filter(words, lambda w: look_up(stop, w).isNull())
+
+
+def replaced(tokens: Column, lemmas: Column | None) -> Column:
+    return tokens if lemmas is None else F.transform(tokens, lambda w: F.coalesce(look_up(lemmas, w), w))
 
 
 def remove_stopwords(df: DataFrame, stop_words: DataFrame | list[str] | None,
                      column: str = "description", out: str = "tokens") -> DataFrame:
     """Adds ``out``: the normalised words of ``column`` without stop words, order and repeats kept."""
-    return df.withColumn(out, tokens_expr(column, stop_word_array(stop_words)))
+    df, tables = with_tables(df, stop=word_table(stop_words, "word"))
+    return df.withColumn(out, tokens_expr(column, tables["stop"])).drop("_stop")
 
 
-def lemmatize_tokens(df: DataFrame, lemmas: DataFrame | None, column: str = "tokens",
-                     out: str = "lemmas", row_key: str | None = None) -> DataFrame:
-    """Replaces each token of the array ``column`` by its dictionary normal form.
-
-    Small dictionaries are applied as a map expression. For large ones, the tokens are exploded
-    with their positions, joined per token against the dictionary and regrouped by ``row_key``
-    (a column unique per row; one is generated if absent).
-    """
-    m = lemma_map(lemmas)
-    if m is not None:
-        return df.withColumn(out, tx.replace_words(F.col(column), m))
-    key = row_key or "_row_key"
-    base = df if row_key else df.withColumn(key, F.monotonically_increasing_id())
-    exploded = base.select(key, F.posexplode(column).alias("_pos", "_tok"))
-    mapping = (exploded.select(F.col("_tok").alias("token")).distinct()
-               .join(lemmas.select("token", F.col("lemma").alias("_lemma")), "token", "inner")
-               .withColumnRenamed("token", "_tok"))
-    replaced = lookup_join(exploded, mapping, "_tok", "left")
-    regrouped = (replaced.groupBy(key)
-                 .agg(F.sort_array(F.collect_list(F.struct("_pos", F.coalesce("_lemma", "_tok").alias("w"))))
-                      .alias("_pairs"))
-                 .select(key, F.col("_pairs.w").alias(out)))
-    result = base.join(regrouped, key, "left").withColumn(
-        out, F.coalesce(F.col(out), F.array().cast("array<string>")))
-    return result if row_key else result.drop(key)
+def lemmatize_tokens(df: DataFrame, lemmas: DataFrame | dict[str, str] | None, column: str = "tokens",
+                     out: str = "lemmas") -> DataFrame:
+    """Replaces each token of the array ``column`` by its dictionary normal form."""
+    df, tables = with_tables(df, lemmas=word_table(lemmas, "token", "lemma"))
+    return df.withColumn(out, replaced(F.col(column), tables["lemmas"])).drop("_lemmas")
 
 
 def clean_columns(df: DataFrame, columns: list[str], stop_words: DataFrame | list[str] | None,
                   lemmas: DataFrame | dict[str, str] | None) -> DataFrame:
     """Full cleaning of each column: markup removed, normalised, stop words dropped, lemmas,
     joined by single spaces. Null gives ''."""
-    stop = stop_word_array(stop_words)
-    m = lemma_map(lemmas)
-    if m is not None:
-        return df.withColumns({c: tx.join_words(tx.replace_words(tokens_expr(c, stop), m)) for c in columns})
-    out = df.withColumn("_row_key", F.monotonically_increasing_id())
-    for c in columns:
-        out = out.withColumn(f"_tok_{c}", tokens_expr(c, stop))
-        out = lemmatize_tokens(out, lemmas, f"_tok_{c}", f"_lem_{c}", row_key="_row_key")
-        out = out.withColumn(c, tx.join_words(F.col(f"_lem_{c}"))).drop(f"_tok_{c}", f"_lem_{c}")
-    return out.drop("_row_key")
+    df, tables = with_tables(df, stop=word_table(stop_words, "word"), lemmas=word_table(lemmas, "token", "lemma"))
+    cleaned = {c: tx.join_words(replaced(tokens_expr(c, tables["stop"]), tables["lemmas"])) for c in columns}
+    return df.withColumns(cleaned).drop("_stop", "_lemmas")
 
 
 def token_vocabulary(df: DataFrame, stop_words: DataFrame | list[str] | None,
@@ -117,13 +94,14 @@ def token_vocabulary(df: DataFrame, stop_words: DataFrame | list[str] | None,
     occurrences counts every token over all columns and rows; listing_rows counts the rows in
     which a token appears at least once. Partial aggregation keeps frequent words cheap.
     """
-    stop = stop_word_array(stop_words)
-    tokens = F.concat(*[tokens_expr(c, stop) for c in columns])
-    exploded = (df.withColumn("_row", F.monotonically_increasing_id())
-                .select("_row", F.explode(tokens).alias("token")))
-    per_row = exploded.groupBy("_row", "token").agg(F.count(F.lit(1)).alias("_k"))
-    vocab = per_row.groupBy("token").agg(F.sum("_k").alias("occurrences"),
-                                         F.count(F.lit(1)).alias("listing_rows"))
+    df, tables = with_tables(df, stop=word_table(stop_words, "word"))
+    tokens = F.array_sort(F.concat(*[tokens_expr(c, tables["stop"]) for c in columns]))
+    sorted_rows = df.select(tokens.alias("_words"))
+    # equal words lie together, so a word is new in its row if it differs from the one before
+    marked = F.transform("_words", lambda w, i: F.struct(
+        w.alias("token"), F.when(i == 0, True).otherwise(F.get("_words", i - 1) != w).alias("new")))
+    vocab = (sorted_rows.select(F.inline(marked)).groupBy("token")
+             .agg(F.count(F.lit(1)).alias("occurrences"), F.sum(F.col("new").cast("long")).alias("listing_rows")))
     if lemmas is None:
         return vocab.withColumn("has_lemma", F.lit(False))
     known = lemmas.select("token").distinct().withColumn("has_lemma", F.lit(True))

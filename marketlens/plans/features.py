@@ -10,7 +10,6 @@ derived columns, so the presence flags are taken after the fills unless asked ot
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,8 @@ from marketlens.schema import (BRAND, CATEGORY, DESCRIPTION, ENCODED_COLUMNS, EN
                                KEYWORDS, LABEL, MISSING, NAME, PRICE, SCALED_INPUTS, SCALED_OUTPUTS,
                                UNLABELLED_FEATURE_COLUMNS)
 
-log = logging.getLogger(__name__)
+MEDIANS_SCHEMA = "category string, category_median double"
+OVERALL_SCHEMA = "fitted boolean, overall_median double"
 
 
 @dataclass
@@ -160,11 +160,11 @@ def write_state(state: FeatureState, folder: str) -> None:
     """Writes the state as small Parquet tables under ``folder`` (replacing earlier state)."""
     state.scaler.coalesce(1).write.mode("overwrite").parquet(f"{folder}/scaler")
     state.encoder.write.mode("overwrite").parquet(f"{folder}/encoder")
-    if state.medians is not None:
-        state.medians.write.mode("overwrite").parquet(f"{folder}/medians")
-        spark = state.scaler.sparkSession
-        spark.createDataFrame([(state.overall_median,)], "overall_median double") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{folder}/overall_median")
+    spark = state.scaler.sparkSession
+    medians = state.medians if state.medians is not None else spark.createDataFrame([], MEDIANS_SCHEMA)
+    medians.write.mode("overwrite").parquet(f"{folder}/medians")
+    (spark.createDataFrame([(state.medians is not None, state.overall_median)], OVERALL_SCHEMA)
+     .coalesce(1).write.mode("overwrite").parquet(f"{folder}/overall_median"))
 
 
 def read_state(spark: SparkSession, folder: str) -> FeatureState:
@@ -172,12 +172,9 @@ def read_state(spark: SparkSession, folder: str) -> FeatureState:
     scaler = spark.read.schema("column string, n long, mean double, scale double").parquet(f"{folder}/scaler")
     encoder = spark.read.schema(
         "column string, value string, n long, encoded double, global_mean double").parquet(f"{folder}/encoder")
-    medians, overall = None, None
-    try:
-        medians = spark.read.schema("category string, category_median double").parquet(f"{folder}/medians")
-        overall = spark.read.parquet(f"{folder}/overall_median").first()[0]
-    except Exception:  # state written without medians
-        log.info("state at %s has no medians", folder)
+    medians = spark.read.schema(MEDIANS_SCHEMA).parquet(f"{folder}/medians")
+    fitted, overall = spark.read.schema(OVERALL_SCHEMA).parquet(f"{folder}/overall_median").first()
+    medians = medians if fitted else None
     return FeatureState(scaler, encoder, medians, overall)
 
 

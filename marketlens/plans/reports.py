@@ -14,6 +14,7 @@ from marketlens.operators.group_stats import price_vs_group_median
 from marketlens.operators.text import clean_columns
 from marketlens.schema import (BRAND, CATEGORY, DESCRIPTION, ID, ITEM_ID, KEYWORDS, LABEL, MISSING, NAME, PRICE,
                                SELLER)
+from marketlens.session import checkpoint_root
 
 
 def riskiest_listings(listings: DataFrame, assets: DataFrame, k: int = 20) -> DataFrame:
@@ -26,6 +27,7 @@ def riskiest_listings(listings: DataFrame, assets: DataFrame, k: int = 20) -> Da
     best row per task before one small merge (``TakeOrderedAndProject``), so nothing is
     globally sorted.
     """
+    checkpoint_root(listings.sparkSession)
     kept = filter_with_assets(listings.select(ID, ITEM_ID, BRAND, CATEGORY, PRICE, LABEL), assets)
     filled = fill_sentinel(kept).withColumn(BRAND, tx.normalize_text(BRAND)).checkpoint(eager=True)
     state = fit_target_encoder(filled, [BRAND], LABEL)

@@ -1,8 +1,10 @@
 """Model jobs: classifier laws, the trainer's validation rows, encoders and augmentation."""
 
+import os
+from collections import Counter
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from marketlens.jobs import image_jobs, listing_jobs, model_jobs
 
@@ -20,18 +22,21 @@ def test_classifier_laws(spark, small_dir):
     assert _log_loss(got.label.values, got.probability.values) < _log_loss(got.label.values, np.full(len(got), train_rate))
 
 
-def test_trainer_uses_split_validation_rows(spark, small_dir):
+def test_training_stops_resumes_and_keeps_the_split(spark, small_dir):
     from marketlens.jobs.feature_jobs import fit_and_write
-    from marketlens.operators.sampling import stratified_split
     from marketlens.plans import training as TR
     from marketlens.session import new_work_dir
     features = fit_and_write(spark, small_dir, new_work_dir(spark, "trainer-test"))
-    out = new_work_dir(spark, "trainer-run")
-    got = TR.train_model(spark, features, out, epochs=3, iters_per_epoch=3).toPandas()
-    valid = stratified_split(features).filter(F.col("part") == "valid").select("id").toPandas()
-    assert sorted(got.id) == sorted(valid.id)
+    parts, out = listing_jobs.stratified_split(spark, small_dir), new_work_dir(spark, "trainer-run")
+    options = {"epochs": 4, "iters_per_epoch": 2, "keep": 2}
+    TR.train_model(spark, features, parts, out, stop_after=2, **options)
+    got = TR.train_model(spark, features, parts, out, **options).toPandas()
+    valid = Counter(r.id for r in parts.filter("part = 'valid'").collect())
+    kept = Counter(r.id for r in features.select("id").collect())
+    assert Counter(got.id) == Counter({i: n for i, n in valid.items() if i in kept})
     history = spark.read.parquet(f"{out}/history").orderBy("epoch").collect()
-    assert [r.epoch for r in history] == [1, 2, 3]
+    assert [r.epoch for r in history] == [1, 2, 3, 4]
+    assert len(os.listdir(f"{out.removeprefix('file:')}/models")) == 2
 
 
 def test_encoders_shapes(spark, small_dir):

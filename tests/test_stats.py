@@ -106,7 +106,7 @@ def test_lookup_join_hot_path_matches_broadcast(spark):
                                  + [("none", 1)], "k string, v int")
     lookup = spark.createDataFrame([("hot", 1.5)] + [("k%d" % i, float(i)) for i in range(50)], "k string, e double")
     a = sorted(map(tuple, J.lookup_join(fact, lookup, "k").collect()), key=str)
-    b = sorted(map(tuple, J.lookup_join(fact, lookup, "k", broadcast_rows=0, hot_share=0.1).collect()), key=str)
+    b = sorted(map(tuple, J.lookup_join(fact, lookup, "k", broadcast_bytes=0, hot_share=0.1).collect()), key=str)
     assert a == b and len(a) == 351
 
 

@@ -1,5 +1,7 @@
 """Text cleaning and text-derived features on small hand-made rows."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from marketlens.functions import features as fx
@@ -40,19 +42,18 @@ def test_stopwords_keep_order_and_repeats(spark):
     assert [r.tokens for r in out] == [["чехол", "телефона", "чехол"], [], []]
 
 
-def test_lemmatize_with_map_and_with_join(spark):
-    df = spark.createDataFrame([(1, ["чехол", "телефона", "телефона"]), (2, [])], "id int, tokens array<string>")
-    lemmas = spark.createDataFrame([("телефона", "телефон"), ("емкость", "ёмкость")], "token string, lemma string")
-    small = lemmatize_tokens(df, lemmas).orderBy("id").collect()
-    assert [r.lemmas for r in small] == [["чехол", "телефон", "телефон"], []]
-    import marketlens.operators.text as T
-    old = T.INLINE_ROWS
-    T.INLINE_ROWS = 0
-    try:
-        joined = lemmatize_tokens(df, lemmas).orderBy("id").collect()
-    finally:
-        T.INLINE_ROWS = old
-    assert [r.lemmas for r in joined] == [["чехол", "телефон", "телефон"], []]
+def dictionary(spark, rows):
+    """A made-up dictionary of ``rows`` rows with two real entries among invented words."""
+    filler = spark.range(rows - 2).selectExpr("concat('слово', id) AS token", "concat('лемма', id) AS lemma")
+    return filler.union(spark.createDataFrame([("телефона", "телефон"), ("емкость", "ёмкость")], "token string, lemma string"))
+
+
+def test_lemmatize_with_dictionaries_of_any_size(spark):
+    df = spark.createDataFrame([(1, ["чехол", "телефона", "слово7", "телефона"]), (2, []), (3, None)], "id int, tokens array<string>")
+    for rows in (100, 100_000):
+        got = lemmatize_tokens(df, dictionary(spark, rows)).orderBy("id").collect()
+        assert [r.lemmas for r in got] == [["чехол", "телефон", "лемма7", "телефон"], [], None]
+    assert lemmatize_tokens(df, None).first().lemmas == ["чехол", "телефона", "слово7", "телефона"]
 
 
 def test_clean_columns_full_chain(spark):
@@ -87,13 +88,21 @@ def test_concat_text_and_parity_option(spark):
         ["a b [SEP] c", "nan [SEP] nan", "nan [SEP] x"]
 
 
-def test_clean_columns_join_path_matches_map_path(spark, small_dir, monkeypatch):
-    import os
-    import marketlens.operators.text as T
-    listings = spark.read.parquet(os.path.join(small_dir, "listings.parquet")).select("id", "description", "name_rus")
-    stops = spark.read.parquet(os.path.join(small_dir, "stop_words.parquet"))
-    lemmas = spark.read.parquet(os.path.join(small_dir, "lemmas.parquet"))
-    by_map = clean_columns(listings, ["description", "name_rus"], stops, lemmas).collect()
-    monkeypatch.setattr(T, "INLINE_ROWS", 0)
-    by_join = clean_columns(listings, ["description", "name_rus"], stops, lemmas).collect()
-    assert sorted(map(tuple, by_map)) == sorted(map(tuple, by_join))
+def test_clean_columns_keeps_texts_on_their_rows_for_large_dictionaries(spark, small_dir):
+    from marketlens.plans import tables as tb
+    listings, stops = tb.listings(spark, small_dir).select("id", "description", "name_rus"), tb.stop_words(spark, small_dir)
+    lemmas = tb.lemmas(spark, small_dir)
+    more = lemmas.union(spark.range(100_000).selectExpr("concat('zz', id) AS token", "'x' AS lemma"))
+    small, large = (clean_columns(listings, ["description", "name_rus"], stops, words).collect() for words in (lemmas, more))
+    assert sorted(map(tuple, small)) == sorted(map(tuple, large))
+    known = {r.token: r.lemma for r in lemmas.collect()}
+    stopped = {r.word for r in stops.collect()}
+    expected = []
+    for row in listings.collect():
+        texts = []
+        for text in row[1:]:
+            text = re.sub("&[a-zA-Z0-9#]+;", " ", re.sub("<[^>]+>", " ", text or ""))
+            words = re.sub("[^a-zа-яё0-9]+", " ", text.lower()).split()
+            texts.append(" ".join(known.get(w, w) for w in words if w not in stopped))
+        expected.append((row.id, *texts))
+    assert sorted(expected) == sorted(map(tuple, small))
