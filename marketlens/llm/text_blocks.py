@@ -1,6 +1,6 @@
 """Vectorised words, hashes and shingles over Arrow string columns.
 
-Texts are handled as byte buffers, a few megabytes at a time, so NumPy finds and hashes every word
+Texts are handled as byte buffers, half a megabyte at a time, so NumPy finds and hashes every word
 of many documents in one pass. A word is a run of bytes other than space and ``\\t`` to ``\\r``;
 A-Z count as a-z. Hashes have 64 bits and do not depend on the process.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15 | 1
 SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
 
