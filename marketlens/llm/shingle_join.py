@@ -28,8 +28,8 @@ from marketlens.llm.components import components
 from marketlens.llm.storage import written
 from marketlens.llm.text_blocks import mix, shingle_sets
 
-# Texts per key, spread over several groups, from which on only texts with many such keys use it.
-COMMON_KEY = 32
+# Groups of connected texts that may share a key before only texts with enough such keys use it.
+COMMON_KEY = 16
 BAND_BITS = 6
 SKETCH = 128
 
@@ -225,7 +225,7 @@ def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, set
 
     placed = (groups.select("key", "print").distinct().join(joined, F.col("print") == F.col("node"), "left")
               .select("key", "print", F.coalesce("component", "print").alias("component")))
-    open_keys = (placed.groupBy("key").agg(F.count("*").alias("_sets"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    open_keys = (placed.groupBy("key").agg(F.count_distinct("component").alias("_sets"), F.min("component").alias("_low"), F.max("component").alias("_high"))
                  .where("_low != _high").select(F.col("key").alias("_key"), "_sets"))
     placed = written(placed.join(open_keys, F.col("key") == F.col("_key")).drop("_key"), "open-keys")
     common = F.col("_sets") > COMMON_KEY
