@@ -97,3 +97,14 @@ def duplicate_item_ids(listings: DataFrame) -> DataFrame:
     return (listings.groupBy(ITEM_ID)
             .agg(F.countDistinct(ID).alias("listings"), F.min(ID).alias("first_id"), F.max(ID).alias("last_id"))
             .filter(F.col("listings") > 1))
+
+
+def category_spelling_variants(listings: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """Categories written in several ways that differ only by case or edge spaces, with their row
+    counts in both tables, so that the variants can be merged before encoding."""
+    both = (listings.select(F.col(CATEGORY).alias("value"), F.lit(1).alias("labelled"))
+            .union(unlabelled.select(CATEGORY, F.lit(0))).where("value is not null"))
+    values = (both.groupBy("value").agg(F.sum("labelled").alias("labelled_rows"), F.sum(1 - F.col("labelled")).alias("unlabelled_rows"))
+              .withColumn("merged", F.trim(F.lower("value"))))
+    spellings = F.count("*").over(Window.partitionBy("merged"))
+    return values.withColumn("_n", spellings).where("_n > 1").select("merged", "value", "labelled_rows", "unlabelled_rows")
