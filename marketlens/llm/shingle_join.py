@@ -9,10 +9,10 @@ partner may differ, so that partners share several keys:
   that only share a common passage.
 * A text with too few non-empty segments also publishes its segments with one shingle left out, so
   that each of them covers two differences.
-* Keys that very many texts share are used only for texts that have enough of them, because every
-  other pair shares a rarer key too.
+* Because partners share several keys, each text may leave out its most common ones, all but one of
+  those that a partner must share, and still meets every partner under a rarer key.
 
-What remains is verified on the full sets. Equal sets are handled once, under their fingerprint.
+What remains is compared by small sketches first and then on the full sets. Equal sets are handled once, under their fingerprint.
 """
 
 from __future__ import annotations
@@ -21,22 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
 from marketlens.llm.storage import written
 from marketlens.llm.text_blocks import mix, shingle_sets
 
-# Groups of connected texts that may share a key before only texts with enough such keys use it.
-COMMON_KEY = 16
 BAND_BITS = 6
-SKETCH = 128
+# Earlier keys of a text that a row remembers, so that two texts meet under few of their shared keys.
+REMEMBERED_KEYS = 4
 
 
 def spare_keys(size: int) -> int:
     """Keys that a set of this size publishes beyond those that a partner may spoil."""
-    return size // 24 + (size >= 8)
+    return max(min(size // 4, 64), size // 24) if size >= 8 else 0
 
 
 def fingerprint(shingles: np.ndarray) -> int:
@@ -46,35 +45,55 @@ def fingerprint(shingles: np.ndarray) -> int:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of some buckets, up to 255.
+    """Bits that say whether an odd number of shingles falls into each of some buckets.
 
-    Every element in which two sets differ changes one of these numbers by one at most, so their
-    differences add up to no more than that of the sets.
+    Every element in which two sets differ flips one bit, so no more bits differ than elements.
+    There are two to four buckets per shingle, always a power of two.
     """
-    counts = np.bincount((mix(shingles, 8) % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+    buckets = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    counts = np.bincount((mix(shingles, 8) % np.uint64(buckets)).astype(np.int64), minlength=buckets)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
-    """The keys of a set, and whether it has fewer non-empty segments than it should publish.
+def least_difference(a: bytes, b: bytes) -> int:
+    """Elements in which the sets of two sketches differ at least."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    if len(x) < len(y):  # with fewer buckets, those with equal last bits fall together
+        y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def bands(size: int, percent: int) -> Iterator[tuple[int, int, int, int]]:
+    """The bands of a set, each with its number of segments, the differences to allow and the keys to publish.
 
     A band holds the pairs whose larger set has more than half of, and at most, ``2 ** band``
-    shingles; a set belongs to one band or two. The band stands in the last bits of a key.
+    shingles; a set belongs to one band or two.
     """
-    size, keys, sparse = len(shingles), [], False
     largest = 100 * size // percent
     for band in range((size - 1).bit_length(), (largest - 1).bit_length() + 1):
         limit = 1 << band
         differences = (size + min(limit, largest)) * (100 - percent) // (100 + percent)
-        segments = limit // 2 if limit >= 256 else 2 * limit
-        order = mix(shingles, 5) % np.uint64(segments)
+        segments = limit // 2 if limit > 512 else limit if limit > 128 else 2 * limit
+        yield band, segments, differences, differences + 1 + spare_keys(size)
+
+
+def is_sparse(shingles: np.ndarray, percent: int) -> bool:
+    """Whether a set has fewer non-empty segments in some band than it should publish."""
+    order = mix(shingles, 5)
+    return any(np.count_nonzero(np.bincount((order % np.uint64(segments)).astype(np.int64))) < wanted
+               for _, segments, _, wanted in bands(len(shingles), percent))
+
+
+def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The keys of a set. The band stands in the last bits of a key."""
+    size, keys, places_of, parts_of = len(shingles), [], mix(shingles, 5), mix(shingles, 6)
+    for band, segments, differences, wanted in bands(size, percent):
+        order = places_of % np.uint64(segments)
         ranked = np.argsort(order, kind="stable")
-        order, parts = order[ranked], mix(shingles[ranked], 6)
+        order, parts = order[ranked], parts_of[ranked]
         starts = np.flatnonzero(np.r_[True, order[1:] != order[:-1]])
         sums, places = np.add.reduceat(parts, starts), order[starts]
-        wanted = differences + 1 + spare_keys(size)
         if len(starts) < wanted:
-            sparse = True
             sizes = np.diff(np.r_[starts, size])
             several = np.repeat(sizes > 1, sizes)
             shorter = np.repeat(sums, sizes)[several] - parts[several]
@@ -87,7 +106,7 @@ def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
             sums, places = sums[:wanted], places[:wanted]
         hashed = mix(sums + places * np.uint64(0x9E3779B97F4A7C15), 7 + band)
         keys.append(hashed >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(band))
-    return np.unique(np.concatenate(keys)), sparse
+    return np.unique(np.concatenate(keys))
 
 
 def text_sets(df: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
@@ -100,7 +119,7 @@ def text_sets(df: DataFrame, id_col: str, text_col: str, words: int, percent: in
             for s in shingle_sets(batch.column(1), words):
                 prints.append(fingerprint(s) if len(s) else None)
                 sizes.append(len(s))
-                needed.append(1 if not len(s) or segment_keys(s, percent)[1] else 1 + spare_keys(len(s) * percent // 100))
+                needed.append(1 if not len(s) or is_sparse(s, percent) else 1 + spare_keys(len(s) * percent // 100))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64()), pa.array(sizes, pa.int64()),
                                               pa.array(needed, pa.int64())], names=[id_col, "print", "n_shingles", "needed"])
 
@@ -117,7 +136,7 @@ def published_keys(df: DataFrame, text_col: str, words: int, percent: int) -> Da
                 if not len(s) or (p := fingerprint(s)) in seen:
                     continue
                 seen.add(p)
-                keys.append(segment_keys(s, percent)[0].view(np.int64))
+                keys.append(segment_keys(s, percent).view(np.int64))
                 prints.append(np.full(len(keys[-1]), p))
                 held += len(keys[-1])
                 if held > 200_000:
@@ -154,7 +173,13 @@ def shared_keys(keys: DataFrame) -> DataFrame:
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+    """The pairs (``a``, ``b``) whose full sets are similar enough; full sets travel only for pairs whose sketches allow it."""
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stays = [(100 + percent) * least_difference(x, y) <= (100 - percent) * sizes
+                     for sizes, x, y in zip(*(batch.column(c).to_pylist() for c in (2, 3, 4)))]
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(stays, pa.bool_()))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
@@ -165,9 +190,16 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    left, right = (sets.select(F.col("print").alias(f"{side}_print"), F.col("shingles").alias(f"{side}_set")) for side in "ab")
-    return (pairs.join(right, F.col("b") == F.col("b_print")).join(left, F.col("a") == F.col("a_print"))
-            .select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long"))
+    def side(name: str, *columns: str) -> DataFrame:
+        return sets.select(*[F.col(c).alias(f"{name}_{c}") for c in ("print", *columns)])
+
+    def with_sides(pairs: DataFrame, *columns: str) -> DataFrame:
+        return (pairs.join(side("b", *columns), F.col("b") == F.col("b_print"))
+                .join(side("a", *columns), F.col("a") == F.col("a_print")))
+
+    close = (with_sides(pairs, "size", "sketch").select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"), "a_sketch", "b_sketch")
+             .mapInArrow(possible, "a long, b long").distinct())
+    return with_sides(written(close, "close-pairs"), "shingles").select("a", "b", "a_shingles", "b_shingles").mapInArrow(compare, "a long, b long")
 
 
 def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -182,11 +214,11 @@ def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     members = written(text_sets(df, id_col, text_col, words, percent), "text-sets")
     # one text stands for all with an equal set
     distinct_sets = (members.where("print is not null").groupBy("print")
-                     .agg(F.min(id_col).alias("_id"), F.max("needed").alias("needed")))
+                     .agg(F.min(id_col).alias("_id"), F.max("needed").alias("needed"), F.max("n_shingles").alias("size")))
     band = F.col("key").bitwiseAND(F.lit((1 << BAND_BITS) - 1))
     shared = written(shared_keys(published_keys(df, text_col, words, percent)).select("key", "print"), "shared-keys")
     counted = shared.groupBy("print", band.alias("band")).agg(F.count("*").alias("n"))
-    candidates = written(counted.join(distinct_sets, "print").where("n >= needed").select("print", "band", "needed", "_id"), "candidates")
+    candidates = written(counted.join(distinct_sets, "print").where("n >= needed").select("print", "band", "needed", "size", "_id"), "candidates")
     able = candidates.select(F.col("print").alias("_of"), F.col("band").alias("_band"))
     groups = written(shared_keys(shared.join(able, (F.col("print") == F.col("_of")) & (band == F.col("_band")), "left_semi")), "key-groups")
 
@@ -206,7 +238,7 @@ def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     firsts = groups.where("print != first").select(F.col("first").alias("a"), F.col("print").alias("b")).distinct()
     links = written(linked(firsts, sets, percent), "text-links")
     joined = components(links)
-    rest = cross_pairs(groups, joined, candidates, sets, band, percent)
+    rest = cross_pairs(groups, joined, candidates, band, percent)
     links = links.union(linked(rest, sets, percent))
     whole = components(links).withColumnRenamed("node", "_node")
     grouped = members.join(whole, F.col("print") == F.col("_node"), "left").withColumn("_group", F.coalesce("component", "print"))
@@ -215,27 +247,26 @@ def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
             .select(id_col, "n_shingles", F.coalesce("_smallest", id_col).alias("component_id")))
 
 
-def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, sets: DataFrame, band, percent: int) -> DataFrame:
-    """Pairs that share a key, are not connected yet, and whose sizes and sketches allow a link."""
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16) for c in (3, 4))
-            stays = (100 + percent) * np.abs(x - y).sum(1) <= (100 - percent) * batch.column(2).to_numpy()
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(stays))
+def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, band, percent: int) -> DataFrame:
+    """Pairs that share enough keys for a link, are not connected yet, and fit in size.
 
+    A text leaves out its most common keys, one fewer than a partner must share. All texts rank keys
+    alike, so the rarest key that two partners share stays with both. Two texts meet under a key only if
+    none of the keys just before it is shared as well, because they have met there already.
+    """
     placed = (groups.select("key", "print").distinct().join(joined, F.col("print") == F.col("node"), "left")
               .select("key", "print", F.coalesce("component", "print").alias("component")))
-    open_keys = (placed.groupBy("key").agg(F.count_distinct("component").alias("_sets"), F.min("component").alias("_low"), F.max("component").alias("_high"))
-                 .where("_low != _high").select(F.col("key").alias("_key"), "_sets"))
-    placed = written(placed.join(open_keys, F.col("key") == F.col("_key")).drop("_key"), "open-keys")
-    common = F.col("_sets") > COMMON_KEY
-    often = (placed.where(common).groupBy("print", band.alias("band")).agg(F.count("*").alias("n"))
-             .join(candidates, ["print", "band"]).where("n >= needed").select(F.col("print").alias("_of"), F.col("band").alias("_band")))
-    usable = placed.where(~common).unionByName(
-        placed.where(common).join(often, (F.col("print") == F.col("_of")) & (band == F.col("_band")), "left_semi"))
-    sketched = usable.join(sets.select(F.col("print").alias("_of"), "size", "sketch").dropDuplicates(["_of"]), F.col("print") == F.col("_of"))
-    a, b = (sketched.select("key", *[F.col(c).alias(f"{n}_{c}") for c in ("print", "component", "size", "sketch")]) for n in "ab")
+    open_keys = (placed.groupBy("key").agg(F.count("*").alias("texts"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+                 .where("_low != _high").select(F.col("key").alias("_key"), "texts"))
+    able = candidates.select(F.col("print").alias("_of"), F.col("band").alias("_band"), "needed", "size")
+    own = Window.partitionBy("print", "_band").orderBy(F.desc("texts"), "key")
+    kept = (placed.join(open_keys, F.col("key") == F.col("_key"))
+            .join(able, (F.col("print") == F.col("_of")) & (band == F.col("_band")))
+            .withColumn("_rank", F.row_number().over(own)).where("_rank >= needed")
+            .withColumn("before", F.collect_list("key").over(own.rowsBetween(-REMEMBERED_KEYS, -1))))
+    kept = written(kept.select("key", "print", "component", "size", "before"), "open-keys")
+    a, b = (kept.select("key", *[F.col(c).alias(f"{n}_{c}") for c in ("print", "component", "size", "before")]) for n in "ab")
     fitting = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-    pairs = a.join(b, "key").where("a_print < b_print and a_component != b_component").where(fitting)
-    return (pairs.select("a_print", "b_print", (F.col("a_size") + F.col("b_size")).alias("sizes"), "a_sketch", "b_sketch")
-            .mapInArrow(possible, "a long, b long").distinct())
+    new = ~F.arrays_overlap("a_before", "b_before")
+    return (a.join(b, (a["key"] == b["key"]) & (F.col("a_print") < F.col("b_print")) & (F.col("a_component") != F.col("b_component")) & fitting & new)
+            .select(F.col("a_print").alias("a"), F.col("b_print").alias("b")).distinct())
