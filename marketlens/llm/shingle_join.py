@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
-from marketlens.llm.storage import written
+from marketlens.llm.storage import join_side, written
 from marketlens.llm.text_blocks import mix, shingle_sets
 
 BAND_BITS = 6
@@ -220,7 +220,7 @@ def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     counted = shared.groupBy("print", band.alias("band")).agg(F.count("*").alias("n"))
     candidates = written(counted.join(distinct_sets, "print").where("n >= needed").select("print", "band", "needed", "size", "_id"), "candidates")
     able = candidates.select(F.col("print").alias("_of"), F.col("band").alias("_band"))
-    groups = written(shared_keys(shared.join(able, (F.col("print") == F.col("_of")) & (band == F.col("_band")), "left_semi")), "key-groups")
+    groups = written(shared_keys(shared.join(join_side(able), (F.col("print") == F.col("_of")) & (band == F.col("_band")), "left_semi")), "key-groups")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,7 +231,7 @@ def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
                                               enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
                                              names=["print", "size", "sketch", "shingles"])
 
-    standing = candidates.select("print", "_id").distinct()
+    standing = join_side(written(candidates.select("print", "_id").distinct(), "standing-texts"))
     texts = df.select(F.col(id_col), text_col).join(standing, F.col(id_col) == F.col("_id")).select("print", text_col)
     sets = written(texts.mapInArrow(sets_of, "print long, size long, sketch binary, shingles binary"), "candidate-sets")
 
@@ -254,14 +254,14 @@ def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, ban
     alike, so the rarest key that two partners share stays with both. Two texts meet under a key only if
     none of the keys just before it is shared as well, because they have met there already.
     """
-    placed = (groups.select("key", "print").distinct().join(joined, F.col("print") == F.col("node"), "left")
-              .select("key", "print", F.coalesce("component", "print").alias("component")))
+    nodes = written(candidates.join(joined, F.col("print") == F.col("node"), "left")
+                    .select(F.col("print").alias("_of"), F.col("band").alias("_band"), "needed", "size",
+                            F.coalesce("component", "print").alias("component")), "placed-texts")
+    placed = (groups.select("key", "print").join(join_side(nodes), (F.col("print") == F.col("_of")) & (band == F.col("_band"))))
     open_keys = (placed.groupBy("key").agg(F.count("*").alias("texts"), F.min("component").alias("_low"), F.max("component").alias("_high"))
                  .where("_low != _high").select(F.col("key").alias("_key"), "texts"))
-    able = candidates.select(F.col("print").alias("_of"), F.col("band").alias("_band"), "needed", "size")
     own = Window.partitionBy("print", "_band").orderBy(F.desc("texts"), "key")
     kept = (placed.join(open_keys, F.col("key") == F.col("_key"))
-            .join(able, (F.col("print") == F.col("_of")) & (band == F.col("_band")))
             .withColumn("_rank", F.row_number().over(own)).where("_rank >= needed")
             .withColumn("before", F.collect_list("key").over(own.rowsBetween(-REMEMBERED_KEYS, -1))))
     kept = written(kept.select("key", "print", "component", "size", "before"), "open-keys")
