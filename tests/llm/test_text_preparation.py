@@ -86,6 +86,17 @@ def test_shingle_join_matches_brute_force(spark):
     assert shingle_join.similar_texts(df.limit(0)).count() == 0
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for size in (1, 7, 40, 300, 1025, 3000):
+        whole = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        for start in (0, size // 10, size // 3, size):
+            a, b = np.unique(whole[:size]), np.unique(whole[start:start + size + size // 4])
+            least = shingle_join.least_difference(shingle_join.sketch(a), shingle_join.sketch(b))
+            assert least <= len(np.setxor1d(a, b))
+            assert start < size or size < 40 or least > size // 2  # sets without common elements look different
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(4)
