@@ -22,14 +22,12 @@ from marketlens.sources.feature_files import read_feature_csv, write_feature_csv
 log = logging.getLogger(__name__)
 
 
-def fit_and_write(spark: SparkSession, data_dir: str, out_dir: str, with_medians: bool = False) -> DataFrame:
+def fit_and_write(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Fits features on labelled listings; writes the feature table and the state under
-    ``out_dir`` (with category medians for row-at-a-time transforms if asked); logs the asset
-    filter's counts. Returns the written feature table."""
+    ``out_dir``; logs the asset filter's counts. Returns the written feature table."""
     listings = tb.listings(spark, data_dir)
     assets = tb.train_assets(spark, data_dir)
-    features, state = FP.fit_features(listings, assets, tb.stop_words(spark, data_dir), tb.lemmas(spark, data_dir),
-                                      with_medians=with_medians)
+    features, state = FP.fit_features(listings, assets, tb.stop_words(spark, data_dir), tb.lemmas(spark, data_dir))
     features.write.mode("overwrite").parquet(f"{out_dir}/train_features")
     FP.write_state(state, f"{out_dir}/state")
     written = spark.read.parquet(f"{out_dir}/train_features")
@@ -38,10 +36,18 @@ def fit_and_write(spark: SparkSession, data_dir: str, out_dir: str, with_medians
     return written
 
 
-def transform_and_write(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Transforms unlabelled listings with the state saved under ``out_dir``; writes and returns
-    the test feature table."""
-    state = FP.read_state(spark, f"{out_dir}/state")
+def fit_and_save_state(spark: SparkSession, data_dir: str, out_dir: str, with_medians: bool = False) -> None:
+    """Fits on labelled listings and writes only the state under ``out_dir``, with category medians
+    for row-at-a-time transforms if asked."""
+    state = FP.fit_state(tb.listings(spark, data_dir), tb.train_assets(spark, data_dir), tb.stop_words(spark, data_dir),
+                         tb.lemmas(spark, data_dir), with_medians=with_medians)
+    FP.write_state(state, f"{out_dir}/state")
+
+
+def transform_and_write(spark: SparkSession, data_dir: str, out_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Transforms unlabelled listings with the state saved under ``state_dir`` (by default
+    ``out_dir/state``); writes and returns the test feature table."""
+    state = FP.read_state(spark, state_dir or f"{out_dir}/state")
     features = FP.transform_features(tb.test_listings(spark, data_dir), tb.test_assets(spark, data_dir), state,
                                      tb.stop_words(spark, data_dir), tb.lemmas(spark, data_dir))
     features.write.mode("overwrite").parquet(f"{out_dir}/test_features")
@@ -52,10 +58,12 @@ def fit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_write(spark, data_dir, new_work_dir(spark, "fit_features"))
 
 
-def transform_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_features(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Features of unlabelled listings from a saved state; without one, it is fitted first."""
     out = new_work_dir(spark, "transform_features")
-    fit_and_write(spark, data_dir, out)
-    return transform_and_write(spark, data_dir, out)
+    if state_dir is None:
+        fit_and_save_state(spark, data_dir, out)
+    return transform_and_write(spark, data_dir, out, state_dir)
 
 
 def prepare_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,7 +80,7 @@ def prepare_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def save_load_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits, writes the state, reads it back and returns it as one table."""
     out = new_work_dir(spark, "state")
-    fit_and_write(spark, data_dir, out)
+    fit_and_save_state(spark, data_dir, out)
     return FP.state_table(FP.read_state(spark, f"{out}/state"))
 
 
@@ -89,12 +97,11 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_logit(test, tb.head_weights(spark, data_dir)).select(ID, "logit")
 
 
-def predict_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores unlabelled listings end to end with the fitted state and the linear head; writes
-    and returns id, logit, probability, predicted."""
+def predict_listings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Scores unlabelled listings end to end with a saved or newly fitted state and the linear
+    head; writes and returns id, logit, probability, predicted."""
     out = new_work_dir(spark, "predict_listings")
-    fit_and_write(spark, data_dir, out)
-    test = transform_and_write(spark, data_dir, out)
+    test = transform_features(spark, data_dir, state_dir)
     scores = decide_and_score(linear_logit(test, tb.head_weights(spark, data_dir))).select(
         ID, "logit", "probability", "predicted")
     scores.write.mode("overwrite").parquet(f"{out}/scores")

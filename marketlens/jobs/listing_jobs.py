@@ -204,6 +204,10 @@ def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_spelling_variants(tb.listings(spark, data_dir), tb.test_listings(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.feature_drift(tb.listings(spark, data_dir), tb.test_listings(spark, data_dir), NUMERIC_COLUMNS)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.operators.sampling import stratified_split as split
     return split(tb.listings(spark, data_dir).select(ID, LABEL), share=0.1, seed=123).select(ID, LABEL, "part")

@@ -73,3 +73,13 @@ def metrics_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decide_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return decide_and_score(tb.predictions(spark, data_dir)).select("run_id", ID, "logit", "probability", "predicted")
+
+
+def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per run of every class that rounded logits or labels name."""
+    return M.class_report(tb.predictions(spark, data_dir), RUN)
+
+
+def choose_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run the logit threshold that best separates counterfeits, and how well logits rank them."""
+    return M.best_thresholds(tb.predictions(spark, data_dir), "run_id")

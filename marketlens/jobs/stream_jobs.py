@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.jobs.feature_jobs import fit_and_write
+from marketlens.jobs.feature_jobs import fit_and_save_state
 from marketlens.plans import features as FP
 from marketlens.plans import tables as tb
 from marketlens.schema import UNLABELLED_FEATURE_COLUMNS
@@ -21,7 +21,7 @@ def table_glob(data_dir: str, name: str) -> str:
 
 
 def _state(spark: SparkSession, data_dir: str, out: str) -> FP.FeatureState:
-    fit_and_write(spark, data_dir, out, with_medians=True)
+    fit_and_save_state(spark, data_dir, out, with_medians=True)
     return FP.read_state(spark, f"{out}/state")
 
 

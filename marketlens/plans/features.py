@@ -26,6 +26,7 @@ from marketlens.operators.text import clean_columns
 from marketlens.schema import (BRAND, CATEGORY, DESCRIPTION, ENCODED_COLUMNS, ENCODED_OUTPUTS, FEATURE_COLUMNS,
                                KEYWORDS, LABEL, MISSING, NAME, PRICE, SCALED_INPUTS, SCALED_OUTPUTS,
                                UNLABELLED_FEATURE_COLUMNS)
+from marketlens.session import write_once
 
 MEDIANS_SCHEMA = "category string, category_median double"
 OVERALL_SCHEMA = "fitted boolean, overall_median double"
@@ -80,13 +81,6 @@ def derive_features(df: DataFrame, stop_words: DataFrame | None, lemmas: DataFra
     return df.drop(*drop)
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Cuts lineage by writing to the shared checkpoint folder (a reliable checkpoint)."""
-    from marketlens.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def fit(prepared: DataFrame, with_medians: bool = False) -> FeatureState:
     """Fits the scaler on the 48 numeric inputs and the encoder on brand, seller and category;
     with ``with_medians`` also the category medians that row-at-a-time transforms use.
@@ -126,17 +120,25 @@ def fit_features(listings: DataFrame, assets: DataFrame, stop_words: DataFrame |
                  half: bool = False) -> tuple[DataFrame, FeatureState]:
     """Labelled raw listings to the feature table and the fitted state.
 
-    Statistics use the kept rows, repeated rows included. The prepared table is checkpointed
-    once, so the fitting passes and the final projection do not repeat the text cleaning.
+    Statistics use the kept rows, repeated rows included. The prepared table is written once, so
+    the text is cleaned once and each fitting pass reads only its own columns.
     """
     kept = filter_with_assets(listings, assets)
     prepared = derive_features(kept, stop_words, lemmas, presence_before_fill)
     if stable:
-        prepared = _stable(prepared)
+        prepared = write_once(prepared, "prepared-listings")
     state = fit(prepared, with_medians)
     return transform(prepared, state, labelled=True, half=half), state
 
 
+def fit_state(listings: DataFrame, assets: DataFrame, stop_words: DataFrame | None, lemmas: DataFrame | None,
+              presence_before_fill: bool = False, with_medians: bool = False) -> FeatureState:
+    """The state that ``fit_features`` fits, without the feature table: only the columns that are
+    scaled or encoded are written, no texts."""
+    prepared = derive_features(filter_with_assets(listings, assets), stop_words, lemmas, presence_before_fill)
+    return fit(write_once(prepared.select(*SCALED_INPUTS, *ENCODED_COLUMNS, LABEL), "fitting-columns"), with_medians)
+
+
 def transform_features(listings: DataFrame, assets: DataFrame, state: FeatureState,
                        stop_words: DataFrame | None, lemmas: DataFrame | None,
                        presence_before_fill: bool = False, fitted_medians: bool = False,

@@ -11,10 +11,11 @@ from marketlens.operators.assets import filter_with_assets
 from marketlens.operators.cleaning import fill_sentinel
 from marketlens.operators.encoders import apply_target_encoder, fit_target_encoder
 from marketlens.operators.group_stats import price_vs_group_median
+from marketlens.operators.ranking import running_position
 from marketlens.operators.text import clean_columns
 from marketlens.schema import (BRAND, CATEGORY, DESCRIPTION, ID, ITEM_ID, KEYWORDS, LABEL, MISSING, NAME, PRICE,
                                SELLER)
-from marketlens.session import checkpoint_root
+from marketlens.session import checkpoint_root, write_once
 
 
 def riskiest_listings(listings: DataFrame, assets: DataFrame, k: int = 20) -> DataFrame:
@@ -76,7 +77,6 @@ def seller_risk_report(listings: DataFrame, label: str = LABEL, smoothing: float
     One partially aggregated pass per seller (a mega-seller costs no more than any other); the
     ranking over sellers uses the chunked rank, never one task for all sellers.
     """
-    from marketlens.operators.ranking import running_position
     seller = F.coalesce(F.col(SELLER).cast("string"), F.lit(MISSING)).alias("seller")
     y = F.col(label)
     g = listings.agg(F.avg(y.cast("double"))).first()[0]
@@ -108,3 +108,34 @@ def category_spelling_variants(listings: DataFrame, unlabelled: DataFrame) -> Da
               .withColumn("merged", F.trim(F.lower("value"))))
     spellings = F.count("*").over(Window.partitionBy("merged"))
     return values.withColumn("_n", spellings).where("_n > 1").select("merged", "value", "labelled_rows", "unlabelled_rows")
+
+
+def feature_drift(listings: DataFrame, unlabelled: DataFrame, columns: list[str]) -> DataFrame:
+    """Per numeric column the missing shares in both tables, and the greatest distance between the
+    two cumulative distributions (the Kolmogorov-Smirnov statistic).
+
+    A large distance warns that a model fitted on one table may not fit the other. NaN counts as
+    missing; the distance is null if a table has no value. Values are counted first, and
+    running counts over distinct values come from the chunked ranks, so no column is sorted in one task.
+    """
+    def counted(df: DataFrame, a: int, b: int) -> DataFrame:
+        x = [F.col(f"`{c}`").cast("double") for c in columns]
+        values = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column"), (F.when(~F.isnan(v), v) + F.lit(0.0)).alias("x")) for c, v in zip(columns, x)])))
+        n = F.count(F.lit(1))
+        return values.groupBy("column", "x").agg((n * a).alias("a"), (n * b).alias("b"))
+
+    counts = counted(listings, 1, 0).union(counted(unlabelled, 0, 1)).groupBy("column", "x").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    counts = write_once(counts, "value-counts")
+    known = F.col("x").isNotNull()
+    totals = counts.groupBy("column").agg(*[F.sum(F.when(w, F.col(c)).otherwise(0)).alias(f"{c}_{name}")
+                                            for c in "ab" for name, w in (("known", known), ("missing", ~known))])
+    ranked = running_position(counts.where(known), ["column"], [F.col("x")], out="a_below", weight="a")
+    ranked = running_position(ranked, ["column"], [F.col("x")], out="b_below", weight="b")
+    # one row per column, so they fit in every task
+    gap = F.abs(F.try_divide(F.col("a_below") + F.col("a"), F.col("a_known")) - F.try_divide(F.col("b_below") + F.col("b"), F.col("b_known")))
+    gaps = ranked.join(F.broadcast(totals), "column").groupBy("column").agg(F.max(gap).alias("distance"))
+    names = listings.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return (names.join(totals, "column", "left").join(gaps, "column", "left")
+            .select("column", *[F.try_divide(F.col(f"{c}_missing"), F.col(f"{c}_missing") + F.col(f"{c}_known")).alias(f"{name}_missing")
+                                for c, name in (("a", "labelled"), ("b", "unlabelled"))], "distance"))

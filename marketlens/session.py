@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int = 8,
@@ -56,6 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written as Parquet under the shared folder and read back.
+
+    Later passes read only the columns they use, and a lost executor costs no recomputation.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark)

@@ -46,6 +46,32 @@ def test_batch_weighted_and_unweighted(spark):
     assert round(out["accuracy"].weighted_mean, 6) == 0.6 and round(out["accuracy"].unweighted_mean, 6) == 0.75
 
 
+def test_class_report_rounds_halves_to_even(spark):
+    df = spark.createDataFrame([(1, 0, -2.3), (1, 0, -0.5), (1, 0, 0.5), (1, 1, 0.6), (1, 1, 1.5), (1, None, 7.0), (1, 1, float("nan"))],
+                               "run_id long, label int, logit double")
+    rows = {r["class"]: tuple(r)[2:] for r in M.class_report(df, ["run_id"]).collect()}
+    assert set(rows) == {-2, 0, 1, 2}
+    assert rows[-2] == (0, 1, 0, 0.0, 1.0, 0.0) and rows[1] == (2, 1, 1, 1.0, 0.5, 2 / 3)
+    assert sum(r[0] for r in rows.values()) == sum(r[1] for r in rows.values()) == 5
+
+
+def test_best_threshold_with_ties_and_a_single_class(spark):
+    df = spark.createDataFrame([(1, 1, 3.0), (1, 1, 2.0), (1, 0, 2.0), (1, 0, 1.0), (2, 0, 1.0), (2, 0, float("nan")), (3, 1, 1.0)],
+                               "run_id long, label int, logit double")
+    rows = {r.run_id: tuple(r)[1:] for r in M.best_thresholds(df, "run_id").collect()}
+    assert tuple(round(v, 6) for v in rows[1]) == (4, 2, 0.875, 2.0, 0.666667, 1.0, 0.8)
+    assert rows[2] == (1, 0, None, None, None, None, None) and rows[3] == (1, 1, None, 1.0, 1.0, 1.0, 1.0)
+
+
+def test_drift_between_two_small_tables(spark):
+    from marketlens.plans.reports import feature_drift
+    a = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, float("nan")), (None, None)], "x double, y double")
+    b = spark.createDataFrame([(3.0, 1.0), (4.0, 2.0)], "x double, y double")
+    rows = {r["column"]: tuple(r)[1:] for r in feature_drift(a, b, ["x", "y"]).collect()}
+    assert rows["x"][:2] == (0.25, 0.0) and round(rows["x"][2], 6) == 0.666667
+    assert rows["y"] == (1.0, 0.0, None)
+
+
 def _history(spark, losses):
     rows = [(1, e + 1, v) for e, v in enumerate(losses)]
     return spark.createDataFrame(rows, "run_id long, epoch int, loss_valid double")
