@@ -8,6 +8,7 @@ from shared cells are verified by cosine. Links are counted inside the groups th
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,8 +79,8 @@ def near_duplicates(df: DataFrame, *, id_col: str = "vec_id", vector_col: str =
     Two vectors link when their cosine, in double precision, is at least ``least``. ``n_links`` counts
     the other rows linked directly, ``component_id`` is the smallest id reachable over links, and
     ``kept`` marks that row. Equal vectors are handled as one with a number of copies, so a vector
-    that many rows share costs no more than another. The search is approximate: a link is missed if
-    no table brings the vectors or their group together.
+    that many rows share costs no more than another. The search is approximate: a link is missed
+    only if the vectors share no cell in any table and no other links connect them.
 
     Rows whose vector is null, zero, of an unusual length, or holds null or non-finite components link with nothing.
     An empty table gives no rows; ids must not be null and are longs.
@@ -118,11 +119,7 @@ def near_duplicates(df: DataFrame, *, id_col: str = "vec_id", vector_col: str =
     firsts = cell_rows.where("print != first").select(F.col("first").alias("a"), F.col("print").alias("b")).distinct()
     links = written(linked(firsts), "vector-links")
     groups = components(links)
-    # what shares a cell but not yet a group: one vector of each group stands for it there
-    standing = (cell_rows.select("key", "print").join(groups, F.col("print") == F.col("node"), "left")
-                .groupBy("key", F.coalesce("component", "print").alias("component")).agg(F.min("print").alias("print")))
-    a, b = (standing.select("key", F.col("print").alias(side)) for side in "ab")
-    links = links.union(linked(a.join(b, "key").where("a < b").distinct().select("a", "b")))
+    links = links.union(cell_links(cell_rows.where("print != first"), vectors, groups, length, least))
     groups = written(components(links), "vector-groups")
     counted = group_links(vectors, groups, length, least)
 
@@ -137,6 +134,55 @@ def near_duplicates(df: DataFrame, *, id_col: str = "vec_id", vector_col: str =
                           (component == F.col(id_col)).alias("kept"))
 
 
+def cell_links(cell_rows: DataFrame, vectors: DataFrame, groups: DataFrame, length: int, least: float) -> DataFrame:
+    """Pairs (``a``, ``b``) that connect all vectors of a cell that are linked but not yet in one group.
+
+    Every vector of a cell is compared with every other. Large cells are cut into blocks of about
+    ``GROUP_BLOCK`` vectors, and each pair of blocks is compared on its own. A comparison yields at most
+    one pair per vector, enough to connect what its links connect.
+    """
+    placed = written(cell_rows.select("key", "print").join(groups, F.col("print") == F.col("node"), "left")
+                     .select("key", "print", F.coalesce("component", "print").alias("component")), "placed-vectors")
+    open_cells = (placed.groupBy(F.col("key").alias("_key"))
+                  .agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("parts"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+                  .where("_low != _high").select("_key", "parts"))
+    part = F.pmod(F.xxhash64("print"), F.col("parts"))
+    blocks = (placed.join(open_cells, F.col("key") == F.col("_key"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+              .select(F.xxhash64("key", F.least(part, "other"), F.greatest(part, "other")).alias("block"), "print", "component"))
+
+    def connect(ids: np.ndarray, component: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        near = (x @ x.T >= least) & (component[:, None] != component)
+        rows = np.flatnonzero(near.any(1))
+        near, lowest = near[np.ix_(rows, rows)] | np.eye(len(rows), dtype=bool), np.arange(len(rows))
+        while len(rows):
+            lower = np.where(near, lowest, len(rows)).min(1)
+            if (lower == lowest).all():
+                break
+            lowest = lower[lower]
+        return ids[rows[lowest]], ids[rows]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # rows arrive sorted by block; the last block of a batch may go on in the next one
+        held = [np.zeros(0, np.int64)] * 3 + [np.zeros((0, length))]
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                x = matrix(batch.column(3), length)
+                new = [*(batch.column(c).to_numpy() for c in range(3)), x / np.linalg.norm(x, axis=1, keepdims=True)]
+                held = [np.concatenate(both) for both in zip(held, new)]
+            block = held[0]
+            starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]]) if len(block) else np.zeros(0, np.int64)
+            ends = starts[1:] if batch is not None else np.r_[starts[1:], len(block)]
+            found = [connect(*(column[first:last] for column in held[1:])) for first, last in zip(starts, ends)]
+            if found:
+                a, b = (np.concatenate(side) for side in zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"]).filter(pa.array(a != b))
+                held = [column[ends[-1]:] for column in held]
+
+    return (blocks.join(vectors.select("id", "v"), F.col("print") == F.col("id")).select("block", "print", "component", "v")
+            .repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long"))
+
+
 def group_links(vectors: DataFrame, groups: DataFrame, length: int, least: float) -> DataFrame:
     """For each distinct vector of a group, the rows that its linked vectors stand for.
 

@@ -116,6 +116,19 @@ def test_near_duplicate_vectors(vectors):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(1000, 1005))
 
 
+def test_all_near_vectors_of_a_cell_are_in_one_group(spark):
+    rng = np.random.default_rng(12)
+    x = (rng.normal(size=32) + rng.normal(size=(300, 32)) * 0.4).astype(np.float32)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True).astype(np.float64)
+    near, met = unit @ unit.T >= 0.9, np.zeros((300, 300), bool)
+    for table in range(vector_near_duplicates.TABLES_PER_BLOCK):
+        found = vector_near_duplicates.cells(unit, table, 1)
+        met |= (found[:, None, :, None] == found[None, :, None, :]).any((2, 3))
+    df = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    group = {r.vec_id: r.component_id for r in vector_near_duplicates.near_duplicates(df).collect()}
+    assert all(group[a] == group[b] for a, b in np.argwhere(near & met).tolist())
+
+
 def test_nearest_neighbours_recall(vectors):
     df, x = vectors
     rows, hits = vector_search.nearest_neighbours(df, F.col("vec_id") % 10 == 0).collect(), 0
