@@ -23,8 +23,10 @@ from marketlens.llm.storage import written
 from marketlens.llm.text_blocks import mix
 from marketlens.llm.vectors import common_length, matrix, usable
 
-# Tables per block of dimensions. With these, 98 % of random pairs at cosine 0.9 share a cell.
-TABLES_PER_BLOCK = 8
+# Tables per block of dimensions, and the fewest in all. With these, at least 98 % of random pairs at
+# cosine 0.9 share a cell, whatever the number of blocks.
+TABLES_PER_BLOCK = 9
+FEWEST_TABLES = 14
 PROBES = 2
 GROUP_BLOCK = 1_024
 
@@ -51,6 +53,10 @@ def lattice_points(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (np.where(first, whole, half) * 2).astype(np.int64), (np.where(first, half, whole) * 2).astype(np.int64), np.abs(far_whole - far_half)
 
 
+def table_count(blocks: int) -> int:
+    return max(FEWEST_TABLES, TABLES_PER_BLOCK * blocks)
+
+
 def cells(unit: np.ndarray, table: int, blocks: int) -> np.ndarray:
     """The home cell of each vector in one table, then its ``PROBES`` likeliest neighbours."""
     length = unit.shape[1]
@@ -99,7 +105,7 @@ def near_duplicates(df: DataFrame, *, id_col: str = "vec_id", vector_col: str =
         for batch in batches:
             x, ids = matrix(batch.column(1), length), batch.column(0).to_numpy()
             x /= np.linalg.norm(x, axis=1, keepdims=True)
-            for table in range(TABLES_PER_BLOCK * blocks):
+            for table in range(table_count(blocks)):
                 found = cells(x, table, blocks).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(found.ravel()), pa.array(np.repeat(ids, found.shape[1]))], names=["key", "print"])
 

@@ -116,12 +116,25 @@ def test_near_duplicate_vectors(vectors):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(1000, 1005))
 
 
+@pytest.mark.parametrize("blocks", [1, 2, 3, 4, 5])
+def test_near_vectors_share_a_cell_for_every_number_of_blocks(blocks):
+    rng = np.random.default_rng(1)
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 4000, 64)))
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.9 * a + np.sqrt(1 - 0.9 ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    met = np.zeros(len(a), bool)
+    for table in range(vector_near_duplicates.table_count(blocks)):
+        x, y = (vector_near_duplicates.cells(side, table, blocks) for side in (a, b))
+        met |= (x[:, :, None] == y[:, None, :]).any((1, 2))
+    assert met.mean() >= 0.98
+
+
 def test_all_near_vectors_of_a_cell_are_in_one_group(spark):
     rng = np.random.default_rng(12)
     x = (rng.normal(size=32) + rng.normal(size=(300, 32)) * 0.4).astype(np.float32)
     unit = x / np.linalg.norm(x, axis=1, keepdims=True).astype(np.float64)
     near, met = unit @ unit.T >= 0.9, np.zeros((300, 300), bool)
-    for table in range(vector_near_duplicates.TABLES_PER_BLOCK):
+    for table in range(vector_near_duplicates.table_count(1)):
         found = vector_near_duplicates.cells(unit, table, 1)
         met |= (found[:, None, :, None] == found[None, :, None, :]).any((2, 3))
     df = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
