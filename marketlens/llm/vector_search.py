@@ -32,7 +32,8 @@ class Lists:
     def __init__(self, sample: np.ndarray, rows: int, k: int, recall: float):
         rng = np.random.default_rng(0)
         self.rotation = np.linalg.qr(rng.normal(size=(sample.shape[1], sample.shape[1])))[0]
-        sample = sample @ self.rotation
+        # equal vectors count once, so a vector that many rows share neither gets several centres nor sets the probes
+        sample = np.unique(sample, axis=0) @ self.rotation
         count = int(np.clip(rows // 512, 1, min(1_024, max(1, len(sample) // 16))))
         self.centres = sample[rng.choice(len(sample), count, replace=False)]
         for _ in range(8):
@@ -41,17 +42,17 @@ class Lists:
             np.add.at(sums, owner, sample)
             filled = np.bincount(owner, minlength=count)
             self.centres = np.where(filled[:, None] > 0, sums / np.maximum(filled, 1)[:, None], self.centres)
-        self.probes = self.needed_probes(sample, k, recall)
+        self.probes = self.needed_probes(sample, rng.choice(len(sample), min(256, len(sample)), replace=False), k, recall)
 
     def nearest(self, rotated: np.ndarray, lists: int) -> np.ndarray:
         far = (self.centres ** 2).sum(1) - 2 * rotated @ self.centres.T
         return np.argsort(far, axis=1, kind="stable")[:, :lists]
 
-    def needed_probes(self, sample: np.ndarray, k: int, recall: float) -> int:
-        """The number of lists that hold a share ``recall`` of true neighbours, by brute force on the sample."""
-        queries = sample[:256]
+    def needed_probes(self, sample: np.ndarray, chosen: np.ndarray, k: int, recall: float) -> int:
+        """The number of lists that hold a share ``recall`` of the chosen rows' true neighbours, by brute force on the sample."""
+        queries = sample[chosen]
         far = (sample ** 2).sum(1) - 2 * queries @ sample.T
-        far[np.arange(len(queries)), np.arange(len(queries))] = np.inf
+        far[np.arange(len(queries)), chosen] = np.inf
         neighbours = np.argsort(far, axis=1)[:, :min(k, max(1, len(sample) - 1))]
         owner = self.nearest(sample, 1)[:, 0]
         place = np.argsort(self.nearest(queries, len(self.centres)), axis=1)

@@ -152,6 +152,19 @@ def test_nearest_neighbours_recall(vectors):
     assert hits >= 0.9 * 10 * len(range(0, len(x), 10))
 
 
+def test_neighbours_are_found_when_the_first_ids_form_one_cluster(spark):
+    rng = np.random.default_rng(6)
+    x = np.r_[5 + rng.normal(size=(400, 16)) * 0.001, rng.normal(size=(4000, 16))].astype(np.float32).astype(np.float64)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    asked, hits = range(400, len(x), 40), 0
+    rows = vector_search.nearest_neighbours(df, (F.col("vec_id") >= 400) & (F.col("vec_id") % 40 == 0)).collect()
+    for q in asked:
+        far = ((x - x[q]) ** 2).sum(1)
+        far[q] = np.inf
+        hits += len(set(np.argsort(far)[:10]) & {r.vec_id for r in rows if r.query_id == q})
+    assert hits >= 0.9 * 10 * len(asked)
+
+
 def test_web_archive_round_trip(spark):
     pages = [(1, "http://b.example.com/x?q=1", "<p>é\r\n\r\n</p>"), (2, None, None), (3, "not a url\n", ""), (4, "http://a.example.com/", "<p>é\r\n\r\n</p>")]
     folder = new_work_dir(spark, "archive-test")
