@@ -42,12 +42,21 @@ class Lists:
             np.add.at(sums, owner, sample)
             filled = np.bincount(owner, minlength=count)
             self.centres = np.where(filled[:, None] > 0, sums / np.maximum(filled, 1)[:, None], self.centres)
+        self.centres = self.centres[np.unique(self.nearest(sample, 1))]
         self.probes = self.needed_probes(sample, rng.choice(len(sample), min(256, len(sample)), replace=False), k, recall)
 
     def nearest(self, rotated: np.ndarray, lists: int) -> np.ndarray:
         far = (self.centres ** 2).sum(1) - 2 * rotated @ self.centres.T
         return np.argsort(far, axis=1, kind="stable")[:, :lists]
 
+    def probed(self, rotated: np.ndarray, sizes: np.ndarray, k: int) -> list[list[int]]:
+        """The lists to search for each query: the nearest ``probes`` that hold vectors, and more until they hold ``k`` others."""
+        order = self.nearest(rotated, len(self.centres))
+        held = sizes[order]
+        filled = held > 0
+        enough = (np.cumsum(held, axis=1) - held > k) & (np.cumsum(filled, axis=1) - filled >= self.probes)
+        return [lists[wanted].tolist() for lists, wanted in zip(order, filled & ~enough)]
+
     def needed_probes(self, sample: np.ndarray, chosen: np.ndarray, k: int, recall: float) -> int:
         """The number of lists that hold a share ``recall`` of the chosen rows' true neighbours, by brute force on the sample."""
         queries = sample[chosen]
@@ -125,14 +134,23 @@ def nearest_neighbours(df: DataFrame, is_query: Column, *, id_col: str = "vec_id
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = lists.nearest(matrix(batch.column(1), length) @ lists.rotation, lists.probes)
-            asks = batch.column(2).to_pylist()
-            probed = [row.tolist() if asked else row[:1].tolist() for row, asked in zip(near, asks)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(probed, pa.list_(pa.int64()))], names=["id", "v", "asks", "lists"])
-
-    placed = written(good.mapInArrow(assign, f"id long, v {df.schema[vector_col].dataType.simpleString()}, asks boolean, lists array<long>"), "vector-lists")
-    held = placed.select(F.col("lists")[0].alias("list")).groupBy("list").agg(F.ceil(F.count("*") / 4_096).alias("parts"))
-    asked = placed.where("asks").select(F.explode("lists").alias("list")).groupBy("list").agg(F.ceil(F.count("*") / 1_024).alias("turns"))
+            near = lists.nearest(matrix(batch.column(1), length) @ lists.rotation, 1)[:, 0]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near)], names=["id", "v", "asks", "list"])
+
+    vector_type = df.schema[vector_col].dataType.simpleString()
+    placed = written(good.mapInArrow(assign, f"id long, v {vector_type}, asks boolean, list long"), "vector-lists")
+    sizes = np.zeros(len(lists.centres), np.int64)
+    for row in placed.groupBy("list").agg(F.count("*").alias("rows")).collect():
+        sizes[row["list"]] = row["rows"]
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            probed = lists.probed(matrix(batch.column(1), length) @ lists.rotation, sizes, k)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(probed, pa.list_(pa.int64()))], names=["id", "v", "lists"])
+
+    asking = written(placed.where("asks").select("id", "v").mapInArrow(probe, f"id long, v {vector_type}, lists array<long>"), "vector-queries")
+    held = placed.groupBy("list").agg(F.ceil(F.count("*") / 4_096).alias("parts"))
+    asked = asking.select(F.explode("lists").alias("list")).groupBy("list").agg(F.ceil(F.count("*") / 1_024).alias("turns"))
     # one row per list, and there are at most 1,024 lists
     cuts = F.broadcast(held.join(asked, "list"))
 
@@ -142,8 +160,8 @@ def nearest_neighbours(df: DataFrame, is_query: Column, *, id_col: str = "vec_id
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)))
                 .select("list", "part", "turn", "id", "v"))
 
-    candidates = spread(placed.select("id", "v", F.col("lists")[0].alias("list")), "part", "parts", "turn", "turns")
-    queries = spread(placed.where("asks").select("id", "v", F.explode("lists").alias("list")), "turn", "turns", "part", "parts")
+    candidates = spread(placed.select("id", "v", "list"), "part", "parts", "turn", "turns")
+    queries = spread(asking.select("id", "v", F.explode("lists").alias("list")), "turn", "turns", "part", "parts")
     queries = queries.toDF("q_list", "q_part", "q_turn", "id", "v").select("*", F.col("id").alias("q_id"), F.col("v").alias("q_v")).drop("id", "v")
     rotation = lists.rotation
 

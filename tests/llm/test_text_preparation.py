@@ -165,6 +165,14 @@ def test_neighbours_are_found_when_the_first_ids_form_one_cluster(spark):
     assert hits >= 0.9 * 10 * len(asked)
 
 
+def test_queries_in_small_lists_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(7)
+    x = np.r_[rng.normal(size=(1200, 8)), 1e5 + rng.normal(size=(4, 8))]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    rows = vector_search.nearest_neighbours(df, F.col("vec_id") >= 1195).collect()
+    assert Counter(r.query_id for r in rows) == {q: 10 for q in range(1195, 1204)}
+
+
 def test_web_archive_round_trip(spark):
     pages = [(1, "http://b.example.com/x?q=1", "<p>é\r\n\r\n</p>"), (2, None, None), (3, "not a url\n", ""), (4, "http://a.example.com/", "<p>é\r\n\r\n</p>")]
     folder = new_work_dir(spark, "archive-test")
