@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import mixing, packing, shingle_join, site_quality, toxicity
 from marketlens.llm.queries import tokenizer_path
-from marketlens.llm.storage import held_out, table, written
+from marketlens.llm.storage import held_out, join_side, table, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,10 +35,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row in ``_row``, written so that every reader sees the same numbers."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents until sources have their shares of the corpus."""
-    taken = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return (docs.join(taken, F.col("doc_id") == F.col("_id"))
+    rows = numbered(docs)
+    taken = mixing.mix_sources(rows, carried=("_row",)).where("copies > 0").select(F.col("_row").alias("_taken"), "copies")
+    return (rows.join(join_side(written(taken, "taken-documents")), F.col("_row") == F.col("_taken"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 

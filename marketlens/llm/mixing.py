@@ -39,7 +39,7 @@ def source_targets(sizes: DataFrame, source_col: str, weights: tuple[int, ...],
 
 
 def mix_sources(df: DataFrame, *, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3, seed: int = 7) -> DataFrame:
+                weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3, seed: int = 7, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per document with ``copies``, how often the mix holds it.
 
     ``size`` is its number of words, ``source_size`` the words of its source, ``target`` the words
@@ -53,9 +53,10 @@ def mix_sources(df: DataFrame, *, id_col: str = "doc_id", source_col: str = "sou
 
     Null texts and texts without words have size 0. Rows without a source form a source of their
     own. Repeated rows are separate documents. A source without words has target 0 and is not
-    taken. An empty table gives no rows.
+    taken. An empty table gives no rows. Columns named in ``carried`` are returned as well, so that
+    rows can be told apart when ids are null or repeated.
     """
-    sizes = written(df.select(F.col(id_col), F.col(source_col),
+    sizes = written(df.select(F.col(id_col), F.col(source_col), *carried,
                               F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
                     "document-sizes")
     targets = source_targets(sizes, source_col, weights, max_repeats).withColumnRenamed(source_col, "_source")
@@ -76,4 +77,4 @@ def mix_sources(df: DataFrame, *, id_col: str = "doc_id", source_col: str = "sou
     crossed = F.floor(last * expected + offset) - F.floor((last - 1) * expected + offset)
     return (placed.withColumn("copies", F.least(crossed, F.lit(max_repeats)).cast("int"))
             .select(id_col, source_col, "size", "source_size", "target",
-                    (F.col("copies") * F.col("size")).alias("taken"), "copies"))
+                    (F.col("copies") * F.col("size")).alias("taken"), "copies", *carried))
