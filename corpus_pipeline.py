@@ -28,18 +28,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return toxicity.without_toxic(docs, model)
 
 
-def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = shingle_join.similar_texts(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-
-
 def numbered(docs: DataFrame) -> DataFrame:
     """The documents with a number for each row in ``_row``, written so that every reader sees the same numbers."""
     return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
 
 
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keeps one document of each group of near duplicates: the one with the smallest id, null last."""
+    rows = numbered(docs)
+    groups = written(shingle_join.similar_texts(rows, id_col="_row").where("_row != component_id").select("_row", "component_id"), "similar-rows")
+    members = groups.union(groups.select("component_id", "component_id").distinct()).toDF("_member", "component_id")
+    named = rows.select("_row", "doc_id").join(join_side(members), F.col("_row") == F.col("_member"))
+    named = written(named.select("component_id", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place")), "similar-documents")
+    kept = named.groupBy("component_id").agg(F.min("place")["_row"].alias("_kept"))
+    copies = named.select(F.col("place")["_row"].alias("_row")).join(kept, F.col("_row") == F.col("_kept"), "left_anti")
+    return rows.join(join_side(written(copies, "copied-documents")), "_row", "left_anti").select(docs.columns)
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents until sources have their shares of the corpus."""
     rows = numbered(docs)

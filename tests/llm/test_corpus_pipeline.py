@@ -16,3 +16,11 @@ def test_mixing_takes_each_row_as_often_as_decided(spark):
         wanted[r.doc_id, r.source, r.size] += r.copies
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
     assert Counter((r.doc_id, r.source, len(r.text.split())) for r in mixed.collect()) == +wanted
+
+
+def test_one_document_of_each_group_stays(spark):
+    same, near, other = "a b c d e f g", " ".join(map(str, range(60))), "another text of more than five words"
+    rows = [(5, same, "x"), (5, same, "x"), (None, same, "y"), (9, near, "x"), (3, near + " end", "x"), (None, near, "x"),
+            (None, other, "x"), (None, other, "x"), (1, None, "x"), (None, None, "x")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, same, "x"), (3, near + " end", "x"), (None, other, "x"), (1, None, "x"), (None, None, "x")])
