@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (language_id, mixing, packing, shingle_join, site_quality, token_counts, toxicity,
-                            vector_near_duplicates, vector_search, web_archive)
+from marketlens.llm import (hard_negatives, language_id, mixing, packing, personal_data, shingle_join, site_quality, source_divergence,
+                            token_counts, toxicity, vector_near_duplicates, vector_search, web_archive)
 from marketlens.llm.storage import held_out, table
 from marketlens.session import new_work_dir
 
@@ -80,3 +80,27 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their runs of five words."""
     return shingle_join.similar_texts(table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stand in every document: counts of the four plain kinds, a digest of their places, and all places."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    plain = ("email", "ip", "card", "phone")
+    rows = found.withColumn("_plain", F.filter("spans", lambda s: s["kind"].isin(*plain)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("_plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return rows.select("doc_id", *map(count, plain), F.sha2(personal_data.listed(F.col("_plain")), 256).alias("base_sha256"),
+                       personal_data.listed(F.col("spans")).alias("spans"), F.array_max(F.transform("spans", lambda s: s["score"])).alias("top_score"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh row counts under the next label, so that close rows differ in label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, label=label)
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of every language differ in their words, and the words each source overuses."""
+    return source_divergence.audit_sources(table(spark, data_dir, "documents"))
