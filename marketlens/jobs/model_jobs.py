@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import text as tx
-from marketlens.jobs.feature_jobs import fit_and_write
+from marketlens.jobs.feature_jobs import fit_and_write, transform_and_write, transform_features
 from marketlens.jobs.listing_jobs import concat_text, stratified_split
 from marketlens.operators import images as IM
 from marketlens.operators import models as MD
+from marketlens.operators import networks as NW
 from marketlens.operators.tokenize import tokenize_fixed as tokenize
+from marketlens.plans import multimodal as MM
 from marketlens.plans import tables as tb
 from marketlens.plans import training as TR
-from marketlens.schema import DESCRIPTION, ID, ITEM_ID, NAME
-from marketlens.session import new_work_dir
+from marketlens.schema import DESCRIPTION, ID, ITEM_ID, LABEL, NAME
+from marketlens.session import new_work_dir, write_once
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,37 +49,49 @@ def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    tokens = tokenize_fixed(spark, data_dir)
-    vocab = tb.wordpieces(spark, data_dir).agg(F.max("piece_id")).first()[0] + 1
-    return MD.embed_text(tokens, vocab_size=int(vocab)).select(ID, "text_vec")
+    encoder = NW.load_network(tb.networks(spark, data_dir), "text_encoder")
+    return NW.embed_text(tokenize_fixed(spark, data_dir), encoder).select(ID, "text_vec")
 
 
 def embed_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    images = IM.read_images(tb.image_files(spark, data_dir)).filter(F.col("image_ok"))
-    tensors = IM.image_tensors(images, IM.MODEL_SIZE, keep=("path",))
-    return MD.embed_images(tensors).select("path", "image_vec")
+    encoder = NW.load_network(tb.networks(spark, data_dir), "image_encoder")
+    return NW.embed_images(tb.spread(tb.image_files(spark, data_dir)), encoder)
+
+
+def _labelled_vectors(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFrame:
+    return MM.example_vectors(features, tb.spread(tb.image_files(spark, data_dir)), tb.TRAIN_IMAGES,
+                              tb.wordpieces(spark, data_dir), tb.networks(spark, data_dir))
+
+
+def _unlabelled_vectors(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFrame:
+    return MM.example_vectors(features, tb.spread(tb.image_files(spark, data_dir)), tb.TEST_IMAGES,
+                              tb.wordpieces(spark, data_dir), tb.networks(spark, data_dir))
 
 
 def fuse_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabular, text and image vectors of every labelled feature row, concatenated in that order.
+    """Tabular, text and image vectors of every labelled feature row, concatenated in that order."""
+    examples = MD.fuse_features(_labelled_vectors(spark, data_dir, _features(spark, data_dir)))
+    return examples.select(ID, "fused", F.col(LABEL).cast("float").alias("label"))
 
-    Images are reduced to vectors once per file, before any join; listings then join the
-    512-wide vectors by item, and a listing without a decodable PNG takes the vector of the
-    black image, computed once.
-    """
-    features = _features(spark, data_dir)
-    with_text = features.withColumn("_text", tx.concat_text(DESCRIPTION, NAME))
-    tokens = MD.assemble_vector(tokenize(with_text, "_text", tb.wordpieces(spark, data_dir)))
-    vocab = tb.wordpieces(spark, data_dir).agg(F.max("piece_id")).first()[0] + 1
-    texts = MD.embed_text(tokens.select(ID, ITEM_ID, "input_ids", "attention_mask", "tabular", "label"),
-                          vocab_size=int(vocab))
-    images = IM.decoded_folder_images(tb.image_files(spark, data_dir), tb.TRAIN_IMAGES)
-    vectors = MD.embed_images(IM.image_tensors(images, IM.MODEL_SIZE, keep=("_key",))).select("_key", "image_vec")
-    black = MD.black_image_vector(spark, IM.MODEL_SIZE)
-    joined = texts.withColumn("_key", F.col(ITEM_ID).cast("string")).join(vectors, "_key", "left")
-    joined = joined.withColumn("image_vec", F.coalesce("image_vec", F.array(*[F.lit(v) for v in black])
-                                                         .cast("array<float>")))
-    return MD.fuse_features(joined).select(ID, "fused", "label")
+
+def score_multimodal(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Scores unlabelled listings with the given three-input network, from a saved or newly fitted feature state."""
+    features = transform_features(spark, data_dir, state_dir)
+    return MM.score(_unlabelled_vectors(spark, data_dir, features), tb.networks(spark, data_dir))
+
+
+def evaluate_multimodal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the given three-input network over labelled listings, whole and without each input."""
+    examples = write_once(_labelled_vectors(spark, data_dir, _features(spark, data_dir)), "labelled-vectors")
+    return MM.reliance(examples, tb.networks(spark, data_dir))
+
+
+def train_multimodal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains a classifier on features, text and image together; scores held-out and unlabelled listings."""
+    out = new_work_dir(spark, "train_multimodal")
+    labelled = _labelled_vectors(spark, data_dir, fit_and_write(spark, data_dir, out))
+    unlabelled = _unlabelled_vectors(spark, data_dir, transform_and_write(spark, data_dir, out))
+    return MM.train_and_score(spark, labelled, unlabelled, stratified_split(spark, data_dir), out)
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,3 +79,7 @@ def head_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def wordpieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "wordpieces")
 
+
+def networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model files by name; a fixed few, whatever the number of listings."""
+    return table(spark, data_dir, "networks")

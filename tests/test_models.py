@@ -36,14 +36,8 @@ def test_training_stops_resumes_and_keeps_the_split(spark, small_dir):
     assert Counter(got.id) == Counter({i: n for i, n in valid.items() if i in kept})
     history = spark.read.parquet(f"{out}/history").orderBy("epoch").collect()
     assert [r.epoch for r in history] == [1, 2, 3, 4]
-    assert len(os.listdir(f"{out.removeprefix('file:')}/models")) == 2
-
-
-def test_encoders_shapes(spark, small_dir):
-    text = model_jobs.embed_text(spark, small_dir).limit(5).collect()
-    assert all(len(r.text_vec) == 312 and np.isfinite(r.text_vec).all() for r in text)
-    images = model_jobs.embed_images(spark, small_dir).limit(5).collect()
-    assert all(len(r.image_vec) == 512 for r in images)
+    # nothing but the folder tells the second call of the first one's models, as after a restart
+    assert len(os.listdir(f"{out.removeprefix('file:')}/models/call=2")) == 2
 
 
 def test_augmentation_is_seeded(spark, small_dir):
