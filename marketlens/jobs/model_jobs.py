@@ -11,10 +11,13 @@ from marketlens.jobs.listing_jobs import concat_text, stratified_split
 from marketlens.operators import images as IM
 from marketlens.operators import models as MD
 from marketlens.operators import networks as NW
+from marketlens.operators.assets import filter_with_assets
 from marketlens.operators.tokenize import tokenize_fixed as tokenize
 from marketlens.plans import multimodal as MM
 from marketlens.plans import tables as tb
 from marketlens.plans import training as TR
+from marketlens.plans import validation as VA
+from marketlens.plans.features import derive_features
 from marketlens.schema import DESCRIPTION, ID, ITEM_ID, LABEL, NAME
 from marketlens.session import new_work_dir, write_once
 
@@ -103,6 +106,13 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.train_model(spark, _features(spark, data_dir), stratified_split(spark, data_dir), out)
 
 
+def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled listing with an image, scored by a model fitted without its tenth of the listings."""
+    kept = filter_with_assets(tb.listings(spark, data_dir), tb.train_assets(spark, data_dir))
+    prepared = derive_features(kept, tb.stop_words(spark, data_dir), tb.lemmas(spark, data_dir))
+    return VA.cross_validate(prepared, new_work_dir(spark, "cross_validate_model"))
+
+
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains three epochs, stops as an interrupted run would, resumes to the end, and returns
     the run's epoch history (each epoch exactly once)."""
