@@ -31,6 +31,9 @@ from marketlens.llm.text_blocks import mix, shingle_sets
 BAND_BITS = 6
 # Earlier keys of a text that a row remembers, so that two texts meet under few of their shared keys.
 REMEMBERED_KEYS = 4
+# Buckets of the short sketches that stand beside keys, and about how many texts of a key meet those of another block in one task.
+SHORT_BUCKETS = 1_024
+TEXTS_PER_BLOCK = 1_024
 
 
 def spare_keys(size: int) -> int:
@@ -44,13 +47,13 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mix(total, 4).view(np.int64)[0])
 
 
-def sketch(shingles: np.ndarray) -> bytes:
+def sketch(shingles: np.ndarray, buckets: int = 0) -> bytes:
     """Bits that say whether an odd number of shingles falls into each of some buckets.
 
     Every element in which two sets differ flips one bit, so no more bits differ than elements.
-    There are two to four buckets per shingle, always a power of two.
+    Unless given, there are two to four buckets per shingle, always a power of two.
     """
-    buckets = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    buckets = buckets or max(64, 1 << (2 * len(shingles) - 1).bit_length())
     counts = np.bincount((mix(shingles, 8) % np.uint64(buckets)).astype(np.int64), minlength=buckets)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
@@ -225,21 +228,25 @@ def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # an id may stand on several rows; only the row with this very set is wanted
-            found = [(p, len(s), sketch(s), s.tobytes()) for p, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words))
+            found = [(p, len(s), sketch(s, SHORT_BUCKETS), sketch(s), s.tobytes()) for p, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words))
                      if len(s) and fingerprint(s) == p]
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in
-                                              enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
-                                             names=["print", "size", "sketch", "shingles"])
+                                              enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                                             names=["print", "size", "short", "sketch", "shingles"])
 
     standing = join_side(written(candidates.select("print", "_id").distinct(), "standing-texts"))
     texts = df.select(F.col(id_col), text_col).join(standing, F.col(id_col) == F.col("_id")).select("print", text_col)
-    sets = written(texts.mapInArrow(sets_of, "print long, size long, sketch binary, shingles binary"), "candidate-sets")
+    sets = written(texts.mapInArrow(sets_of, "print long, size long, short binary, sketch binary, shingles binary"), "candidate-sets")
 
     firsts = groups.where("print != first").select(F.col("first").alias("a"), F.col("print").alias("b")).distinct()
     links = written(linked(firsts, sets, percent), "text-links")
     joined = components(links)
-    rest = cross_pairs(groups, joined, candidates, band, percent)
-    links = links.union(linked(rest, sets, percent))
+    possible = written(cross_pairs(groups, joined, candidates, sets, band, percent), "possible-pairs")
+    # the nearest partner of every text first; it joins most groups, so few of the other pairs are left to compare
+    nearest = possible.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")).union(
+        possible.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b"))
+    links = written(links.union(linked(nearest.distinct(), sets, percent)), "near-links")
+    links = links.union(linked(still_apart(possible, components(links)), sets, percent))
     whole = components(links).withColumnRenamed("node", "_node")
     grouped = members.join(whole, F.col("print") == F.col("_node"), "left").withColumn("_group", F.coalesce("component", "print"))
     smallest = grouped.where("_group is not null").groupBy(F.col("_group").alias("_of")).agg(F.min(id_col).alias("_smallest"))
@@ -247,8 +254,71 @@ def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
             .select(id_col, "n_shingles", F.coalesce("_smallest", id_col).alias("component_id")))
 
 
-def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, band, percent: int) -> DataFrame:
-    """Pairs that share enough keys for a link, are not connected yet, and fit in size.
+def still_apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs whose texts lie in different groups."""
+    a, b = (join_side(written(joined.toDF(f"_{n}", f"_{n}_group"), "joined-texts")) for n in "ab")
+    placed = pairs.join(a, F.col("a") == F.col("_a"), "left").join(b, F.col("b") == F.col("_b"), "left")
+    return placed.where(F.coalesce("_a_group", "a") != F.coalesce("_b_group", "b")).select("a", "b")
+
+
+def close_pairs(texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts under one key that may link: not connected yet, fitting in size and close by their short sketches.
+
+    ``apart`` is the number of elements in which they differ at least.
+
+    Rows have ``key``, ``texts`` (their number under the key), ``print``, ``component``, ``size``, ``short`` and the keys before.
+    The texts of a key are dealt into blocks, and every two blocks meet in a task, so a very common key is
+    spread over many tasks. Only pairs that may link leave a task.
+    """
+    before = [c for c in texts.columns if c.startswith("before_")]
+    blocks = F.ceil(F.col("texts") / TEXTS_PER_BLOCK)
+    dealt = (texts.withColumn("block", F.pmod(F.xxhash64("print"), blocks)).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select("key", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "print", "block", "component", "size", *before, "short"))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            longs = np.stack([c.to_numpy() for c in batch.columns[:-1]], 1)
+            shorts = np.frombuffer(b"".join(batch.column(batch.num_columns - 1).to_pylist()), np.uint64).reshape(len(longs), -1)
+            if rest is not None:
+                longs, shorts = np.concatenate([rest[0], longs]), np.concatenate([rest[1], shorts])
+            if len(longs):
+                # the last group may go on in the next batch; its rows meet again there, and only new pairs with them count
+                known = 0 if rest is None else len(rest[0])
+                yield possible_pairs(longs, shorts, known, percent)
+                last = (longs[:, :3] == longs[-1, :3]).all(1)
+                rest = longs[last], shorts[last]
+
+    return (dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(meet, "a long, b long, apart long").distinct())
+
+
+def possible_pairs(longs: np.ndarray, shorts: np.ndarray, known: int, percent: int) -> pa.RecordBatch:
+    """Pairs among sorted rows of the same group, of which the second lies beyond the first ``known`` rows."""
+    group, (prints, block, component, size), before = longs[:, :3], longs[:, 3:7].T, longs[:, 7:]
+    found = [np.zeros((0, 3), np.int64)]
+    left, step = np.arange(len(longs) - 1), 1
+    while len(left):
+        right = left + step
+        same = (group[left] == group[right]).all(1)
+        left, right = left[same], right[same]
+        small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
+        wanted = ((right >= known) & (component[left] != component[right]) & (100 * small >= percent * large)
+                  & ((group[left, 1] == group[left, 2]) | (block[left] != block[right])))
+        a, b = left[wanted], right[wanted]
+        flipped = np.bitwise_count(shorts[a] ^ shorts[b]).sum(1, dtype=np.int64)
+        near = (100 + percent) * flipped <= (100 - percent) * (size[a] + size[b])
+        a, b, flipped = a[near], b[near], flipped[near]
+        met = ((before[a][:, :, None] == before[b][:, None, :]) & (before[a] != 0)[:, :, None]).any((1, 2))
+        a, b = prints[a[~met]], prints[b[~met]]
+        found.append(np.stack([np.minimum(a, b), np.maximum(a, b), flipped[~met]], 1))
+        step += 1
+        left = left[left + step < len(longs)]
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T], names=["a", "b", "apart"])
+
+
+def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, sets: DataFrame, band, percent: int) -> DataFrame:
+    """Pairs that share enough keys for a link, are not connected yet, and are close enough by size and short sketch.
 
     A text leaves out its most common keys, one fewer than a partner must share. All texts rank keys
     alike, so the rarest key that two partners share stays with both. Two texts meet under a key only if
@@ -263,10 +333,7 @@ def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, ban
     own = Window.partitionBy("print", "_band").orderBy(F.desc("texts"), "key")
     kept = (placed.join(open_keys, F.col("key") == F.col("_key"))
             .withColumn("_rank", F.row_number().over(own)).where("_rank >= needed")
-            .withColumn("before", F.collect_list("key").over(own.rowsBetween(-REMEMBERED_KEYS, -1))))
-    kept = written(kept.select("key", "print", "component", "size", "before"), "open-keys")
-    a, b = (kept.select("key", *[F.col(c).alias(f"{n}_{c}") for c in ("print", "component", "size", "before")]) for n in "ab")
-    fitting = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-    new = ~F.arrays_overlap("a_before", "b_before")
-    return (a.join(b, (a["key"] == b["key"]) & (F.col("a_print") < F.col("b_print")) & (F.col("a_component") != F.col("b_component")) & fitting & new)
-            .select(F.col("a_print").alias("a"), F.col("b_print").alias("b")).distinct())
+            .withColumns({f"before_{i}": F.lag("key", i, 0).over(own) for i in range(1, REMEMBERED_KEYS + 1)})
+            .drop("_of", "_band", "_key", "_rank", "needed"))
+    shorts = sets.select(F.col("print").alias("_of"), "short")
+    return close_pairs(written(kept.join(join_side(shorts), F.col("print") == F.col("_of")).drop("_of"), "open-keys"), percent)
