@@ -21,7 +21,9 @@ from tokenizers import Tokenizer
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACE_IN_RUN = re.compile(f"[{SPACE}] ")
-LONG_RUNS = re.compile(f"[{SPACE}]{{2,}}(?=[^{SPACE}])")
+LONG_RUNS = re.compile(f"(?<![{SPACE}])[{SPACE}]{{2,}}+(?=[^{SPACE}])")
+# Runs of white space that tiktoken's pattern search may give up on.
+VAST_RUN = re.compile(f"[{SPACE}]{{100000}}")
 # The split pattern of the byte-level pre-tokenizer.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 REMEMBERED = 500_000
@@ -56,11 +58,12 @@ class TokenIds:
     """Token ids of whole texts, as the vocabulary file gives them.
 
     The file's vocabulary runs in tiktoken, which gives the same ids several times faster; ids of
-    merged tokens must follow the order of the merges, as they do in such files.
+    merged tokens must follow the order of the merges, as they do in such files. Texts with a vast run of
+    white space go through the file's own library.
     """
 
     def __init__(self, path: str):
-        tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
         special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         byte_of = visible_bytes()
         ranks = {bytes(byte_of[c] for c in token): i for token, i in tokenizer.get_vocab(False).items()
@@ -69,7 +72,11 @@ class TokenIds:
                                           special_tokens=special)
 
     def encode(self, text: str | None) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all") if text else np.zeros(0, np.uint32)
+        if not text:
+            return np.zeros(0, np.uint32)
+        if len(text) >= 100_000 and VAST_RUN.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
 
 
 class PrefixCounts:
