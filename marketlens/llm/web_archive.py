@@ -4,26 +4,32 @@ Archives are plain text files in a shared folder, written and committed by Spark
 lists where each record lies, sorted by the address with its host reversed, so one site's pages
 lie together. The sorted lines are kept in compressed blocks; a small directory holds the first key
 of each block. A lookup searches the directory, then one block, then reads one range of an archive.
+
+Page contents are never shuffled: digests find equal pages, archives are written where the pages are
+read, and what the index lists is read by range.
 """
 
 from __future__ import annotations
 
 import base64
 import bisect
-import hashlib
 import zlib
 from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.fs as fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from marketlens.llm.storage import join_side, written
+
 RECORD_END = "\r\n\r\n"
 LINES_PER_BLOCK = 1_000
 ARCHIVE_BYTES = 16 << 20
+BYTES_AT_ONCE = 4 << 20
 
 
 def reversed_host_key(url: str | None) -> str:
@@ -37,9 +43,8 @@ def reversed_host_key(url: str | None) -> str:
 
 
 @F.pandas_udf(StringType())
-def payload_digest(payload: pd.Series) -> pd.Series:
-    """Base-32 SHA-1, as WARC files name payloads."""
-    return payload.map(lambda p: base64.b32encode(hashlib.sha1(bytes(p)).digest()).decode())
+def base32(digest: pd.Series) -> pd.Series:
+    return digest.map(lambda d: base64.b32encode(d).decode())
 
 
 def records(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -52,11 +57,10 @@ def records(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url",
     html = F.coalesce(F.col(html_col), F.lit(""))
     captured = pages.select(F.col(id_col).cast("long").alias("_id"), F.regexp_replace(F.col(url_col), r"[\x00-\x20]", "%20").alias("_url"),
                             html.alias("_html"), F.octet_length(html).cast("long").alias("_bytes"),
-                            payload_digest(F.encode(html, "UTF-8")).alias("_digest"))
-    originals = (captured.where(F.col("_bytes") >= min_payload).groupBy("_digest")
-                 .agg(F.max("_id").alias("_original"), F.count("*").alias("_copies"))
-                 .where("_copies > 1").withColumnRenamed("_digest", "_of"))
-    joined = captured.join(originals, F.col("_digest") == F.col("_of"), "left")
+                            F.sha1(html).alias("_sha1"))
+    originals = written(captured.where(F.col("_bytes") >= min_payload).groupBy(F.col("_sha1").alias("_of"))
+                        .agg(F.max("_id").alias("_original"), F.count("*").alias("_copies")).where("_copies > 1").drop("_copies"), "repeated-pages")
+    joined = captured.join(join_side(originals), F.col("_sha1") == F.col("_of"), "left").withColumn("_digest", base32(F.unhex("_sha1")))
     revisit = F.col("_original").isNotNull() & ~F.col("_id").eqNullSafe(F.col("_original"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("_bytes"),
                     F.lit("\r\n\r\n"))
@@ -77,9 +81,20 @@ def records(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url",
     return joined.select(F.concat(head, block).alias("record"))
 
 
-def write_archives(record_rows: DataFrame, path: str) -> None:
+def write_archives(record_rows: DataFrame, path: str, records_per_file: int) -> None:
     """Writes records to uncompressed archive files; the task that writes a file needs no memory for it."""
-    record_rows.write.option("lineSep", RECORD_END).text(path)
+    record_rows.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(path)
+
+
+def open_archive(path: str) -> pa.NativeFile:
+    """An archive file for reading by range, on whatever file system holds it."""
+    system, name = fs.FileSystem.from_uri(path.removeprefix("file:"))
+    return system.open_input_file(name)
+
+
+def read_range(archive: pa.NativeFile, at: int, length: int) -> bytes:
+    archive.seek(at)
+    return archive.read(length)
 
 
 def header_fields(head: bytes) -> dict[str, str]:
@@ -159,6 +174,15 @@ def find_captures(spark: SparkSession, index: str, urls: Iterable[str]) -> list[
     return sorted(set(found))
 
 
+def look_up(spark: SparkSession, index: str, urls: Iterable[str]) -> list[tuple]:
+    """The captures of a few addresses (see ``parse_record``), reading nothing of the archives but their ranges."""
+    found = []
+    for _, file, at, length in find_captures(spark, index, urls):
+        with open_archive(file) as archive:
+            found.append(parse_record(read_range(archive, at, length)))
+    return found
+
+
 def parse_record(record: bytes) -> tuple:
     """Page id, payload, digest, type, named original, and the size of the full payload."""
     head_end = record.index(b"\r\n\r\n") + 4
@@ -174,11 +198,11 @@ def parse_record(record: bytes) -> tuple:
             fields["WARC-Type"], number("WARC-Refers-To"), size)
 
 
-def read_captures(spark: SparkSession, archives: str, index: str, *, with_payload: bool = True) -> DataFrame:
+def read_captures(spark: SparkSession, index: str, *, with_payload: bool = True) -> DataFrame:
     """Reads every capture that the index lists from the range it names.
 
     Columns: ``page_id``, ``payload`` (null in revisits), ``payload_digest``, ``record_type``,
-    ``refers_to``, ``payload_bytes``. The ranges of one archive file travel to the task that has it.
+    ``refers_to``, ``payload_bytes``. Only the index is shuffled, so that a task reads an archive from front to back.
     """
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,24 +210,29 @@ def read_captures(spark: SparkSession, archives: str, index: str, *, with_payloa
                 _, files, places, lengths = zip(*block_lines(data.as_py()))
                 yield pa.RecordBatch.from_arrays([pa.array(files), pa.array(places), pa.array(lengths)], names=["file", "at", "length"])
 
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        page, payload, digest, kind, original, size = zip(*rows)
+        kept = [p if with_payload and k == "response" else None for p, k in zip(payload, kind)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(page, pa.int64()), pa.array(kept, pa.string()), pa.array(digest), pa.array(kind), pa.array(original, pa.int64()),
+             pa.array(size, pa.int64())], names=["page_id", "payload", "payload_digest", "record_type", "refers_to", "payload_bytes"])
+
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, archive, rows, held = None, None, [], 0
         for batch in batches:
-            for content, spans in zip(batch.column(0), batch.column(1).to_pylist()):
-                data = content.as_py()
-                for first in range(0, len(spans), 500):
-                    rows = [parse_record(data[s["at"]:s["at"] + s["length"]]) for s in spans[first:first + 500]]
-                    page, payload, digest, kind, original, size = zip(*rows)
-                    kept = [p if with_payload and k == "response" else None for p, k in zip(payload, kind)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(page, pa.int64()), pa.array(kept, pa.string()), pa.array(digest), pa.array(kind),
-                         pa.array(original, pa.int64()), pa.array(size, pa.int64())],
-                        names=["page_id", "payload", "payload_digest", "record_type", "refers_to", "payload_bytes"])
+            for file, at, length in zip(*(c.to_pylist() for c in batch.columns)):
+                if file != name:
+                    name, archive = file, open_archive(file)
+                rows.append(parse_record(read_range(archive, at, length)))
+                held += length
+                if held > BYTES_AT_ONCE:
+                    yield packed(rows)
+                    rows, held = [], 0
+        if rows:
+            yield packed(rows)
 
     listed = spark.read.parquet(index).select("lines").mapInArrow(lines, "file string, at long, length long")
-    # an archive file holds a bounded number of records, and so does its list
-    spans = listed.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("at", "length"))).alias("spans"))
-    files = archive_files(spark, archives)
-    return (files.join(spans, F.col("path") == F.col("file")).select("content", "spans")
+    return (listed.repartition("file").sortWithinPartitions("file", "at")
             .mapInArrow(ranges, "page_id long, payload string, payload_digest string, record_type string, "
                                 "refers_to long, payload_bytes long"))
 
@@ -213,12 +242,11 @@ def archive_pages(pages: DataFrame, folder: str, **columns) -> DataFrame:
 
     Null pages count as empty, and addresses may be null or repeated. Rows that repeat the largest
     id of a payload are all responses. An empty table gives no captures. Archive files hold about
-    ``ARCHIVE_BYTES``, more only for a single larger page.
+    ``ARCHIVE_BYTES`` by the average page of the part of the table that has the longest ones.
     """
     spark = pages.sparkSession
-    html = columns.get("html_col", "html")
-    size = pages.agg(F.sum(F.octet_length(html) + 600)).first()[0] or 0
-    rows = records(pages, **columns).repartition(max(1, size // ARCHIVE_BYTES + 1))
-    write_archives(rows, f"{folder}/archives")
+    html = F.octet_length(columns.get("html_col", "html"))
+    longest = pages.groupBy(F.spark_partition_id()).agg(F.avg(F.coalesce(html, F.lit(0)) + 600).alias("bytes")).agg(F.max("bytes")).first()[0] or 600
+    write_archives(records(pages, **columns), f"{folder}/archives", max(1, int(ARCHIVE_BYTES / longest)))
     build_index(spark, f"{folder}/archives", f"{folder}/index")
-    return read_captures(spark, f"{folder}/archives", f"{folder}/index")
+    return read_captures(spark, f"{folder}/index")

@@ -1,5 +1,7 @@
 """Text preparation operators against brute force and exact round trips, on small made-up rows."""
 
+import base64
+import hashlib
 import os
 import re
 import zlib
@@ -34,6 +36,27 @@ def test_token_counts_of_all_prefixes(docs):
             assert counts[end - 1] == len(library.encode(text[:end], add_special_tokens=False).ids)
 
 
+def test_vast_white_space(spark):
+    library, text = Tokenizer.from_file(TOKENIZER), "a" + "\n" * 1_200_000 + "b c" + "\n" * 50_000
+    df, ids = spark.createDataFrame([(1, text)], "doc_id long, text string"), library.encode(text, add_special_tokens=False).ids
+    assert token_counts.count_tokens(df, TOKENIZER).first().n_tokens == len(ids)
+    pieces = sorted(packing.pack_documents(df, TOKENIZER).collect(), key=lambda p: p.start)
+    assert sum(p.length for p in pieces) == len(ids) + 1 == pieces[0].doc_tokens
+    assert pieces[0].ids_crc32 == zlib.crc32(np.array([*ids, 1], "<u4")[:pieces[0].length].tobytes())
+
+
+def test_web_archive_equals_plain_grouping(spark):
+    pages = [(i, f"http://h{i % 5}.example.com/{i % 40}?q={i}", None if i % 17 == 0 else "<p>é日" + "x" * (i % 23) * (i % 3)) for i in range(300)]
+    captures = web_archive.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), new_work_dir(spark, "archive-test"))
+    largest = {html or "": i for i, _, html in pages}
+    found = {r.page_id: r for r in captures.collect()}
+    assert len(found) == len(pages)
+    for i, _, html in pages:
+        payload, first = html or "", largest[html or ""]
+        digest = base64.b32encode(hashlib.sha1(payload.encode()).digest()).decode()
+        assert found[i][1:] == (payload if i == first else None, digest, "response" if i == first else "revisit", None if i == first else first, len(payload.encode()))
+
+
 def test_packing_is_an_exact_round_trip(docs):
     library, pieces = Tokenizer.from_file(TOKENIZER), packing.pack_documents(docs, TOKENIZER, capacity=64).collect()
     ids = {i: np.array(library.encode(t or "", add_special_tokens=False).ids + [1], "<u4") for i, t in enumerate(TEXTS)}
@@ -180,6 +203,8 @@ def test_web_archive_round_trip(spark):
     assert {i: (r.record_type, r.refers_to) for i, r in back.items()} == {1: ("revisit", 4), 2: ("revisit", 3), 3: ("response", None), 4: ("response", None)}
     assert back[4].payload == pages[0][2] and back[1].payload_bytes == len(pages[0][2].encode())
     assert len(web_archive.find_captures(spark, f"{folder}/index", ["http://a.example.com/"])) == 1
+    page = next(p for p in pages if p[1] == "http://a.example.com/")
+    assert [r[1] for r in web_archive.look_up(spark, f"{folder}/index", [page[1]])] == [page[2] or ""]
 
 
 def test_classifiers_on_held_out_rows(spark, data_root):
