@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.samples import array_rows, hashed_share
+from marketlens.llm.storage import written
 from marketlens.llm.text_blocks import blocks
 
 # Kinds of bytes whose shares describe a text; each string is one kind.
@@ -106,16 +107,12 @@ def fit_quality_model(df: DataFrame, labels: DataFrame, *, id_col: str = "doc_id
 
 def with_evidence(df: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """The same rows with ``evidence``: the classifier's probability that the text is good."""
-    from pyspark.sql import types as T
-    schema = T.StructType([*df.schema.fields, T.StructField("evidence", T.DoubleType())])
-    at = df.columns.index(text_col)
+    @F.arrow_udf("double")
+    def evidence(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            yield pa.array(model.predict(text_measures(batch)))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.predict(text_measures(batch.column(at))))],
-                                             names=schema.names)
-
-    return df.mapInArrow(add, schema)
+    return df.withColumn("evidence", evidence(F.col(text_col)))
 
 
 def shrunken_rates(groups: DataFrame, above: Column, within: str) -> DataFrame:
@@ -137,10 +134,10 @@ def shrunken_rates(groups: DataFrame, above: Column, within: str) -> DataFrame:
 def site_posteriors(df: DataFrame, host: Column, path: Column) -> tuple[DataFrame, float]:
     """One row per host and path with ``site_quality``, and the rate of the whole corpus.
 
-    Documents without a path count for their host only. Everything comes from one grouped sum.
+    Documents without a path count for their host only. Everything comes from one grouped sum, written once.
     """
-    sites = (df.groupBy(host.alias("_host"), path.alias("_path"))
-             .agg(F.sum("evidence").alias("good"), F.sum(F.col("evidence") ** 2).alias("spread"), F.count("*").alias("n")))
+    sites = written(df.groupBy(host.alias("_host"), path.alias("_path"))
+                    .agg(F.sum("evidence").alias("good"), F.sum(F.col("evidence") ** 2).alias("spread"), F.count("*").alias("n")), "site-evidence")
     hosts = sites.groupBy("_host").agg(*[F.sum(c).alias(c) for c in ("good", "spread", "n")])
     total = hosts.agg(F.sum("good"), F.sum("n")).first()
     overall = float(total[0] / total[1]) if total[1] else 1.0

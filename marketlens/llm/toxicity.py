@@ -167,11 +167,10 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, *, id_col: str = "doc_id
 
 def without_toxic(df: DataFrame, model: ToxicityModel, *, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
     """The rows of ``df`` whose text scores below ``threshold``; null texts stay."""
-    at = df.columns.index(text_col)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = model.table()
-        for batch in batches:
-            yield batch.filter(pa.array(text_scores(batch.column(at), table, model) < threshold))
+        for batch in texts:
+            yield pa.array(text_scores(batch, table, model))
 
-    return df.mapInArrow(keep, df.schema)
+    return df.where(score(F.col(text_col)) < threshold)
