@@ -2,7 +2,3 @@
 
 Every operator takes and returns DataFrames; ``queries`` applies them to a folder of tables.
 """
-
-from marketlens.functions.shipping import ship_by_value
-
-ship_by_value()

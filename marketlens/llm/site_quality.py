@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.samples import array_rows, hashed_share
-from marketlens.llm.storage import written
+from marketlens.llm.storage import join_side, written
 from marketlens.llm.text_blocks import blocks
 
 # Kinds of bytes whose shares describe a text; each string is one kind.
@@ -171,6 +171,6 @@ def rate_documents(df: DataFrame, model: QualityModel, *, text_col: str = "text"
         return F.log(p / (1 - p))
 
     score = 1 / (1 + F.exp(-(odds(F.col("evidence")) + odds(F.col("site_quality")) - odds(F.lit(overall)))))
-    return (rated.join(sites, F.col("_h").eqNullSafe(F.col("_host")) & F.col("_p").eqNullSafe(F.col("_path")), "left")
+    return (rated.join(join_side(written(sites, "site-quality")), F.col("_h").eqNullSafe(F.col("_host")) & F.col("_p").eqNullSafe(F.col("_path")), "left")
             .withColumn("score", score).withColumn("keep", F.col("score") >= threshold)
             .drop("_h", "_p", "_host", "_path"))
