@@ -171,9 +171,11 @@ def downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column roles of the filled, derived listing table; keyword flags are reported under their
-    keyword (has_копия), the name the scoring head uses."""
+    keyword (has_копия), the name the scoring head uses. Roles follow from the columns' types alone, so
+    they are taken from a table with the listings' schema and no rows."""
     from marketlens.plans.features import derive_features
-    derived = derive_features(tb.listings(spark, data_dir), tb.stop_words(spark, data_dir), tb.lemmas(spark, data_dir))
+    empty = spark.createDataFrame([], tb.listings(spark, data_dir).schema)
+    derived = derive_features(empty, tb.stop_words(spark, data_dir), tb.lemmas(spark, data_dir))
     roles = C.select_feature_columns(derived)
     by_keyword = {f"has_{k}": f"has_{w}" for k, w in KEYWORDS.items()}
     return C.roles_table(spark, C.ColumnRoles([by_keyword.get(c, c) for c in roles.scale], roles.encode))

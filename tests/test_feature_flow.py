@@ -238,3 +238,13 @@ def test_predictions_match_pandas(spark, small_dir):
     assert sorted((r.id, round(r.logit, 9)) for r in got) == expected
     for r in got:
         assert r.predicted == int(r.logit > 0) and np.isclose(r.probability, 1 / (1 + np.exp(-r.logit)))
+
+
+def test_column_roles(spark, small_dir):
+    from marketlens.jobs.listing_jobs import select_feature_columns
+    from marketlens.schema import NUMERIC_COLUMNS
+    rows = sorted((r.role, r.position, r["column"]) for r in select_feature_columns(spark, small_dir).collect())
+    derived = ["price_vs_cat_median", "name_len", "name_word_count", "has_копия", "has_реплика", "has_аналог", "has_совместимый",
+               "brand_in_name_score", "has_ratings", "has_brand", "has_fake_returns"]
+    expected = [("encode", i + 1, c) for i, c in enumerate(("brand_name", "SellerID", "CommercialTypeName4"))]
+    assert rows == expected + [("scale", i + 1, c) for i, c in enumerate(NUMERIC_COLUMNS + derived)]
