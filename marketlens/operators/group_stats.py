@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import lookup_join
-from marketlens.operators.ranking import running_position
 from marketlens.schema import CATEGORY, MISSING, PRICE
+from marketlens.session import checkpoint_root
+
+
+# The middle of a group is looked for between these quantiles of a sketch, whose ranks are off by one in SKETCH_ACCURACY at most.
+AROUND_MIDDLE = (0.499, 0.501)
+SKETCH_ACCURACY = 10_000
 
 
 def exact_group_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values for an even count).
 
-    Rows are first reduced to (group, value, count) with partial aggregation, so repeated values
-    cost nothing. Exclusive running counts over those value counts come from the chunked rank of
-    ``running_position``, so a group holding a third of the rows is still spread over many
-    tasks. The one or two values whose count ranges cover the middle ranks are then picked.
-    Null values are ignored; a group with none gets a null median. The result (one row per
-    group) is checkpointed, so sizing and joining it does not repeat the ranking.
+    A mergeable sketch first gives every group a narrow range that must hold its middle. A second
+    pass counts what lies below the range and each value inside it, so only these few values are
+    ordered, and a group holding a third of the rows costs no more than any other.
+    Null values are ignored; a group with none has no row. The result (one row per
+    group) is checkpointed, so sizing and joining it does not repeat the counting.
     """
-    counts = (df.filter(F.col(value).isNotNull()).groupBy(group, value)
-              .agg(F.count(F.lit(1)).alias("_cnt")))
-    ranked = running_position(counts, [group], [F.col(value)], out="_before", weight="_cnt")
-    sizes = ranked.groupBy(group).agg(F.sum("_cnt").alias("_n"))
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.ceil((F.col("_n") - 1) / 2)
-    covers = lambda r: (F.col("_before") <= r) & (r < F.col("_before") + F.col("_cnt"))
-    middle = (ranked.join(sizes, group, "inner")
-              .filter(covers(lo) | covers(hi))
-              .groupBy(group)
-              .agg(F.max(F.when(covers(lo), F.col(value))).alias("_lo"),
-                   F.max(F.when(covers(hi), F.col(value))).alias("_hi")))
-    result = middle.select(group, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out))
-    return result.checkpoint(eager=True)
+    checkpoint_root(df.sparkSession)
+    rows = df.filter(F.col(value).isNotNull()).select(group, F.col(value).alias("_value"))
+    ranges = (rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_value", AROUND_MIDDLE, SKETCH_ACCURACY).alias("_range"))
+              .select(group, "_n", F.col("_range")[0].alias("_from"), F.col("_range")[1].alias("_to")).checkpoint(eager=True))
+    inside = F.when(F.col("_value") >= F.col("_from"), F.col("_value"))
+    counts = (lookup_join(rows, ranges, group, "inner").filter(F.col("_value") <= F.col("_to"))
+              .groupBy(group, "_n", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt")))
+    earlier = Window.partitionBy(group).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_cnt")), F.col("_v")))
+
+    middle = ranked.groupBy(group).agg(at(F.floor((F.col("_n") - 1) / 2)).alias("_lo"), at(F.ceil((F.col("_n") - 1) / 2)).alias("_hi"))
+    return middle.select(group, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out)).checkpoint(eager=True)
 
 
 def approx_group_median(df: DataFrame, group: str, value: str, out: str = "median",
