@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.scoring import decide_and_score, linear_logit
+from marketlens.operators.scoring import decide_and_score, linear_logit, main_reasons
 from marketlens.plans import features as FP
 from marketlens.plans import tables as tb
 from marketlens.schema import ID, feature_schema
@@ -106,3 +106,8 @@ def predict_listings(spark: SparkSession, data_dir: str, state_dir: str | None =
         ID, "logit", "probability", "predicted")
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
+
+
+def explain_predictions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The three main reasons why the linear head finds an unlabelled listing suspicious."""
+    return main_reasons(transform_features(spark, data_dir, state_dir), tb.head_weights(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import metrics as M
+from marketlens.operators.calibration import calibrate
 from marketlens.operators.scoring import decide_and_score
 from marketlens.plans import tables as tb
 from marketlens.schema import CATEGORY, ID, MISSING
@@ -83,3 +84,9 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run the logit threshold that best separates counterfeits, and how well logits rank them."""
     return M.best_thresholds(tb.predictions(spark, data_dir), "run_id")
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score of a run with a probability that matches the counterfeit rates seen among the run's labelled rows."""
+    scores = tb.predictions(spark, data_dir).select("run_id", ID, "logit", "label")
+    return calibrate(scores.where(~F.isnan("logit")).dropDuplicates(["run_id", ID]), "run_id")

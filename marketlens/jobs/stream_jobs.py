@@ -11,6 +11,7 @@ from marketlens.plans import tables as tb
 from marketlens.schema import UNLABELLED_FEATURE_COLUMNS
 from marketlens.session import new_work_dir
 from marketlens.streaming import listings as SL
+from marketlens.streaming import orders as SO
 from marketlens.streaming import runs as SR
 
 
@@ -51,3 +52,10 @@ def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = SR.latest_per_key(SR.read_log_stream(spark, table_glob(data_dir, "run_metrics"), files_per_trigger=1))
     SR.maintain_summaries(stream, out, f"{out}/checkpoint").awaitTermination()
     return SR.read_summaries(spark, out)
+
+
+def stream_item_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_orders")
+    events = SO.read_event_stream(spark, table_glob(data_dir, "order_events"), files_per_trigger=1)
+    SO.maintain_daily_activity(events, f"{out}/daily", f"{out}/checkpoint").awaitTermination()
+    return SO.read_daily_activity(spark, f"{out}/daily")

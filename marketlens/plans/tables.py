@@ -83,3 +83,13 @@ def wordpieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model files by name; a fixed few, whatever the number of listings."""
     return table(spark, data_dir, "networks")
+
+
+def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happened to orders: accepted, delivered or returned units of an item."""
+    return table(spark, data_dir, "order_events")
+
+
+def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When listings were judged, and as what."""
+    return table(spark, data_dir, "decisions")

@@ -112,5 +112,16 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
 ])
 
+ORDER_EVENT_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField(ITEM_ID, T.LongType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("units", T.IntegerType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("ts", T.TimestampType()),
+])
+
 RUN_METRICS: tuple[str, ...] = ("loss", "accuracy", "precision", "recall", "f1")
 RUN_PHASES: tuple[str, ...] = ("train", "valid")
