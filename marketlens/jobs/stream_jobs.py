@@ -49,9 +49,9 @@ def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream_runs")
-    stream = SR.latest_per_key(SR.read_log_stream(spark, table_glob(data_dir, "run_metrics"), files_per_trigger=1))
-    SR.maintain_summaries(stream, out, f"{out}/checkpoint").awaitTermination()
-    return SR.read_summaries(spark, out)
+    log = SR.read_log_stream(spark, table_glob(data_dir, "run_metrics"), files_per_trigger=1)
+    SR.maintain_summaries(log, f"{out}/totals", f"{out}/checkpoint").awaitTermination()
+    return SR.read_summaries(spark, f"{out}/totals")
 
 
 def stream_item_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ exactly the rows a batch run over all files gives."""
 
 import os
 import tempfile
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -65,8 +66,8 @@ def test_run_summary_stream_restart(spark, small_dir):
     out, cp = os.path.join(work, "out"), os.path.join(work, "cp")
 
     def run_once():
-        stream = SR.latest_per_key(SR.read_log_stream(spark, incoming, files_per_trigger=1))
-        SR.maintain_summaries(stream, out, cp).awaitTermination()
+        log = SR.read_log_stream(spark, incoming, files_per_trigger=1)
+        SR.maintain_summaries(log, out, cp).awaitTermination()
 
     os.rename(parts[0], os.path.join(incoming, os.path.basename(parts[0])))
     run_once()
@@ -78,3 +79,23 @@ def test_run_summary_stream_restart(spark, small_dir):
     cols = expected.columns
     assert _canon(got.select(*cols).collect()) == _canon(expected.collect())
     assert got.filter(F.col("latest")).count() == expected.filter(F.col("latest")).count()
+
+
+def test_run_summary_batch_rewrites_only_touched_blocks(spark):
+    work = tempfile.mkdtemp(prefix="stream-blocks-test-")
+    incoming, out = os.path.join(work, "in"), os.path.join(work, "out")
+    schema = "run_id long, epoch int, step long, phase string, metric string, value double, n long, ts timestamp"
+    steps = [(1, 1, s, "train", "loss", float(s % 7), 64, datetime(2026, 1, 5)) for s in range(5_000)]
+    # step 4,200 is logged again with a later time, step 4,201 with an earlier one, step 4,202 loses its value
+    again = [(1, 1, 4_200, "train", "loss", 1e9, 64, datetime(2026, 1, 6)),
+             (1, 1, 4_201, "train", "loss", 5e9, 64, datetime(2026, 1, 4)),
+             (1, 1, 4_202, "train", "loss", None, 64, datetime(2026, 1, 6))]
+    for rows in (steps, again):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(incoming)
+        SR.maintain_summaries(SR.read_log_stream(spark, incoming), out, os.path.join(work, "cp")).awaitTermination()
+    written = {r["batch"]: r["count"] for r in spark.read.parquet(out).groupBy("batch").count().collect()}
+    assert written == {0: 5, 1: 1}
+    values = [float(s % 7) for s in range(5_000) if s not in (4_200, 4_202)] + [1e9]
+    (row,) = SR.read_summaries(spark, out).collect()
+    assert abs(row["loss_train"] - sum(values) / len(values)) < 1e-6
+    assert row["loss_valid"] is None and row["latest"]
