@@ -240,13 +240,14 @@ def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
 
     firsts = groups.where("print != first").select(F.col("first").alias("a"), F.col("print").alias("b")).distinct()
     links = written(linked(firsts, sets, percent), "text-links")
-    joined = components(links)
-    possible = written(cross_pairs(groups, joined, candidates, sets, band, percent), "possible-pairs")
-    # the nearest partner of every text first; it joins most groups, so few of the other pairs are left to compare
-    nearest = possible.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")).union(
-        possible.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b"))
+    open_texts = written(texts_of_open_keys(groups, components(links), candidates, sets, band), "open-keys")
+    # the nearest partner of every text first; it joins most groups, so few of the other pairs are left to form and compare
+    near = written(close_pairs(open_texts, percent, nearest=True), "near-pairs")
+    nearest = near.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")).union(
+        near.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b"))
     links = written(links.union(linked(nearest.distinct(), sets, percent)), "near-links")
-    links = links.union(linked(still_apart(possible, components(links)), sets, percent))
+    others = written(close_pairs(still_open(open_texts, components(links)), percent), "other-pairs")
+    links = links.union(linked(others.select("a", "b"), sets, percent))
     whole = components(links).withColumnRenamed("node", "_node")
     grouped = members.join(whole, F.col("print") == F.col("_node"), "left").withColumn("_group", F.coalesce("component", "print"))
     smallest = grouped.where("_group is not null").groupBy(F.col("_group").alias("_of")).agg(F.min(id_col).alias("_smallest"))
@@ -254,17 +255,21 @@ def similar_texts(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
             .select(id_col, "n_shingles", F.coalesce("_smallest", id_col).alias("component_id")))
 
 
-def still_apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
-    """The pairs whose texts lie in different groups."""
-    a, b = (join_side(written(joined.toDF(f"_{n}", f"_{n}_group"), "joined-texts")) for n in "ab")
-    placed = pairs.join(a, F.col("a") == F.col("_a"), "left").join(b, F.col("b") == F.col("_b"), "left")
-    return placed.where(F.coalesce("_a_group", "a") != F.coalesce("_b_group", "b")).select("a", "b")
+def still_open(texts: DataFrame, joined: DataFrame) -> DataFrame:
+    """The texts under keys that still lie in different groups, with their present groups as ``component``."""
+    groups = join_side(written(joined.toDF("_node", "_group"), "joined-texts"))
+    placed = (texts.join(groups, F.col("print") == F.col("_node"), "left")
+              .withColumn("component", F.coalesce("_group", "component")).drop("_node", "_group"))
+    apart = (placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+             .where("_low != _high").select(F.col("key").alias("_key")))
+    return placed.join(join_side(written(apart, "still-open-keys")), F.col("key") == F.col("_key"), "left_semi")
 
 
-def close_pairs(texts: DataFrame, percent: int) -> DataFrame:
+def close_pairs(texts: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
     """Pairs (``a``, ``b``) of texts under one key that may link: not connected yet, fitting in size and close by their short sketches.
 
-    ``apart`` is the number of elements in which they differ at least.
+    ``apart`` is the number of elements in which they differ at least. With ``nearest``, a task keeps only the nearest
+    partners of each text, so its pairs do not outgrow its texts.
 
     Rows have ``key``, ``texts`` (their number under the key), ``print``, ``component``, ``size``, ``short`` and the keys before.
     The texts of a key are dealt into blocks, and every two blocks meet in a task, so a very common key is
@@ -285,40 +290,51 @@ def close_pairs(texts: DataFrame, percent: int) -> DataFrame:
             if len(longs):
                 # the last group may go on in the next batch; its rows meet again there, and only new pairs with them count
                 known = 0 if rest is None else len(rest[0])
-                yield possible_pairs(longs, shorts, known, percent)
+                pairs = possible_pairs(longs, shorts, known, percent)
+                pairs = nearest_pairs(pairs) if nearest else pairs
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T], names=["a", "b", "apart"])
                 last = (longs[:, :3] == longs[-1, :3]).all(1)
                 rest = longs[last], shorts[last]
 
     return (dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(meet, "a long, b long, apart long").distinct())
 
 
-def possible_pairs(longs: np.ndarray, shorts: np.ndarray, known: int, percent: int) -> pa.RecordBatch:
-    """Pairs among sorted rows of the same group, of which the second lies beyond the first ``known`` rows."""
-    group, (prints, block, component, size), before = longs[:, :3], longs[:, 3:7].T, longs[:, 7:]
+def possible_pairs(longs: np.ndarray, shorts: np.ndarray, known: int, percent: int) -> np.ndarray:
+    """Rows ``a, b, apart`` of pairs among sorted rows of the same group, of which the second lies beyond the first ``known`` rows."""
+    group, (prints, block, component, size), before = longs[:, :3], np.ascontiguousarray(longs[:, 3:7].T), longs[:, 7:]
+    starts = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]).any(1)])
+    sizes = np.diff(np.r_[starts, len(longs)])
+    ends, within = np.repeat(starts + sizes, sizes), group[:, 1] == group[:, 2]
     found = [np.zeros((0, 3), np.int64)]
-    left, step = np.arange(len(longs) - 1), 1
-    while len(left):
-        right = left + step
-        same = (group[left] == group[right]).all(1)
-        left, right = left[same], right[same]
-        small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-        wanted = ((right >= known) & (component[left] != component[right]) & (100 * small >= percent * large)
-                  & ((group[left, 1] == group[left, 2]) | (block[left] != block[right])))
-        a, b = left[wanted], right[wanted]
+    left, step = np.arange(len(longs)), 1
+    while len(left := left[left + step < ends[left]]):
+        a = left[(component[left] != component[left + step]) & (left + step >= known)]
+        b = a + step
+        step += 1
+        small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+        wanted = (100 * small >= percent * large) & (within[a] | (block[a] != block[b]))
+        a, b = a[wanted], b[wanted]
         flipped = np.bitwise_count(shorts[a] ^ shorts[b]).sum(1, dtype=np.int64)
         near = (100 + percent) * flipped <= (100 - percent) * (size[a] + size[b])
         a, b, flipped = a[near], b[near], flipped[near]
         met = ((before[a][:, :, None] == before[b][:, None, :]) & (before[a] != 0)[:, :, None]).any((1, 2))
         a, b = prints[a[~met]], prints[b[~met]]
         found.append(np.stack([np.minimum(a, b), np.maximum(a, b), flipped[~met]], 1))
-        step += 1
-        left = left[left + step < len(longs)]
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T], names=["a", "b", "apart"])
+    return np.unique(np.concatenate(found), axis=0)
+
+
+def nearest_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Of rows ``a, b, apart``, the nearest ``b`` of every ``a`` and the nearest ``a`` of every ``b``; among equals the smallest."""
+    kept = np.zeros(len(pairs), bool)
+    for text, partner in ((0, 1), (1, 0)):
+        order = np.lexsort((pairs[:, partner], pairs[:, 2], pairs[:, text]))
+        texts = pairs[order, text]
+        kept[order[np.r_[True, texts[1:] != texts[:-1]][:len(order)]]] = True
+    return pairs[kept]
 
 
-def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, sets: DataFrame, band, percent: int) -> DataFrame:
-    """Pairs that share enough keys for a link, are not connected yet, and are close enough by size and short sketch.
+def texts_of_open_keys(groups: DataFrame, joined: DataFrame, candidates: DataFrame, sets: DataFrame, band) -> DataFrame:
+    """The texts under each key whose texts are not all connected yet, as ``close_pairs`` takes them.
 
     A text leaves out its most common keys, one fewer than a partner must share. All texts rank keys
     alike, so the rarest key that two partners share stays with both. Two texts meet under a key only if
@@ -336,4 +352,4 @@ def cross_pairs(groups: DataFrame, joined: DataFrame, candidates: DataFrame, set
             .withColumns({f"before_{i}": F.lag("key", i, 0).over(own) for i in range(1, REMEMBERED_KEYS + 1)})
             .drop("_of", "_band", "_key", "_rank", "needed"))
     shorts = sets.select(F.col("print").alias("_of"), "short")
-    return close_pairs(written(kept.join(join_side(shorts), F.col("print") == F.col("_of")).drop("_of"), "open-keys"), percent)
+    return kept.join(join_side(shorts), F.col("print") == F.col("_of")).drop("_of")

@@ -225,3 +225,14 @@ def test_models_without_labels(docs, spark):
     assert site_quality.rate_documents(docs.drop("score"), site_quality.fit_quality_model(docs, none)).where("not keep").count() == 0
     model = language_id.fit_language_model(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang_pred for r in language_id.identify_languages(docs, model).collect()} == {"und"}
+
+
+def test_nearest_pairs_keep_one_partner_of_each_text():
+    rng = np.random.default_rng(3)
+    pairs = np.unique(np.sort(rng.integers(0, 30, (200, 2)), 1), axis=0)
+    pairs = np.c_[pairs[pairs[:, 0] < pairs[:, 1]], rng.integers(0, 4, (pairs[:, 0] < pairs[:, 1]).sum())]
+    rows = [tuple(map(int, p)) for p in pairs]
+    expected = {min((r for r in rows if r[0] == a), key=lambda r: (r[2], r[1])) for a in {r[0] for r in rows}}
+    expected |= {min((r for r in rows if r[1] == b), key=lambda r: (r[2], r[0])) for b in {r[1] for r in rows}}
+    assert {tuple(map(int, p)) for p in shingle_join.nearest_pairs(pairs)} == expected
+    assert len(shingle_join.nearest_pairs(pairs[:0])) == 0
