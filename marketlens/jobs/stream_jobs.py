@@ -49,7 +49,7 @@ def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream_runs")
-    log = SR.read_log_stream(spark, table_glob(data_dir, "run_metrics"), files_per_trigger=1)
+    log = SR.read_log_stream(spark, table_glob(data_dir, "run_metrics"))
     SR.maintain_summaries(log, f"{out}/totals", f"{out}/checkpoint").awaitTermination()
     return SR.read_summaries(spark, f"{out}/totals")
 

@@ -15,15 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators.runs import consolidate, metric_column
 from marketlens.schema import RUN_LOG_SCHEMA, RUN_METRICS, RUN_PHASES
+from marketlens.streaming.intake import limit_batches
 
 STEPS_PER_BLOCK = 1_000
 BLOCK_KEY = ["run_id", "epoch", "phase", "metric", "block"]
 
 
 def read_log_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RUN_LOG_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = limit_batches(spark.readStream.schema(RUN_LOG_SCHEMA), files_per_trigger)
     return reader.parquet(source)
 
 

@@ -2,12 +2,15 @@
 exactly the rows a batch run over all files gives."""
 
 import os
+import re
 import tempfile
 from datetime import datetime
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from marketlens.jobs import stream_jobs
 from marketlens.operators import runs as RU
 from marketlens.plans import features as FP
 from marketlens.plans import tables as tb
@@ -57,6 +60,20 @@ def test_feature_stream_restart(spark, small_dir):
     assert _canon(got) == _canon(batch)
 
 
+@pytest.mark.parametrize("job, table", [
+    ("stream_running_metrics", "run_metrics"),
+])
+def test_small_files_share_a_batch(spark, small_dir, tmp_path, job, table):
+    for name in os.listdir(small_dir):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    os.makedirs(tmp_path / f"{table}.parquet")
+    _split_files(os.path.join(small_dir, f"{table}.parquet"), str(tmp_path / f"{table}.parquet"), 3)
+    written = getattr(stream_jobs, job)(spark, str(tmp_path)).inputFiles()[0]
+    work = re.match(r"file:/*(/.*/stream_[a-z]+-[0-9a-f]+)/", written)[1]
+    assert [n for n in os.listdir(f"{work}/checkpoint/commits") if n.isdigit()] == ["0"]
+
+
 def test_run_summary_stream_restart(spark, small_dir):
     work = tempfile.mkdtemp(prefix="stream-runs-test-")
     incoming, staged = os.path.join(work, "in"), os.path.join(work, "staged")
