@@ -56,6 +56,6 @@ def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_item_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream_orders")
-    events = SO.read_event_stream(spark, table_glob(data_dir, "order_events"), files_per_trigger=1)
+    events = SO.read_event_stream(spark, table_glob(data_dir, "order_events"))
     SO.maintain_daily_activity(events, f"{out}/daily", f"{out}/checkpoint").awaitTermination()
     return SO.read_daily_activity(spark, f"{out}/daily")

@@ -14,15 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators.orders import DAY_MICROS, is_fake_return, order_value
 from marketlens.schema import ITEM_ID, ORDER_EVENT_SCHEMA
+from marketlens.streaming.intake import limit_batches
 
 UNITS: list[str] = ["accepted_units", "delivered_units", "returned_units", "fake_units"]
 VALUES: list[str] = ["delivered_value", "returned_value"]
 
 
 def read_event_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(ORDER_EVENT_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = limit_batches(spark.readStream.schema(ORDER_EVENT_SCHEMA), files_per_trigger)
     return reader.parquet(source)
 
 
