@@ -39,7 +39,7 @@ def stream_transform_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream_score")
     state = _state(spark, data_dir, out)
-    stream = SL.read_listing_stream(spark, table_glob(data_dir, "test_listings"), files_per_trigger=1)
+    stream = SL.read_listing_stream(spark, table_glob(data_dir, "test_listings"))
     features = SL.feature_stream(stream, tb.test_assets(spark, data_dir), state, tb.stop_words(spark, data_dir),
                                  tb.lemmas(spark, data_dir))
     scores = SL.score_stream(features, tb.head_weights(spark, data_dir))

@@ -15,15 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.operators.scoring import decide_and_score, linear_logit
 from marketlens.plans.features import FeatureState, transform_features
 from marketlens.schema import ID, listing_schema
+from marketlens.streaming.intake import limit_batches
 
 
 def read_listing_stream(spark: SparkSession, source: str, labelled: bool = False,
                         files_per_trigger: int | None = None) -> DataFrame:
     """Raw listings arriving under ``source`` (a folder or a glob), with the explicit schema."""
     from marketlens.sources.listings import conform
-    reader = spark.readStream.schema(listing_schema(labelled))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = limit_batches(spark.readStream.schema(listing_schema(labelled)), files_per_trigger)
     return conform(reader.parquet(source), listing_schema(labelled))
 
 
