@@ -64,6 +64,7 @@ def test_feature_stream_restart(spark, small_dir):
     ("stream_running_metrics", "run_metrics"),
     ("stream_item_activity", "order_events"),
     ("stream_score_listings", "test_listings"),
+    ("stream_transform_listings", "test_listings"),
 ])
 def test_small_files_share_a_batch(spark, small_dir, tmp_path, job, table):
     for name in os.listdir(small_dir):
