@@ -1,12 +1,14 @@
 """Text cleaning and text-derived features on small hand-made rows."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
 from marketlens.functions import features as fx
 from marketlens.functions import text as tx
 from marketlens.operators.text import clean_columns, remove_stopwords, lemmatize_tokens
+from marketlens.session import write_once
 
 
 def one_col(spark, values, expr):
@@ -20,6 +22,28 @@ def test_normalize_text_cases(spark):
     assert got == ["jbl", "картридж чернила тонер", "missing", "caf", "ёж", "", "", "sony tv", ""]
 
 
+def test_every_character_is_a_word_character_or_a_gap(spark):
+    codes = [c for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{chr(c)}" for c in codes[i:i + 4096]) for i in range(0, len(codes), 4096)]
+    got = one_col(spark, [*texts, "a\0b"], lambda c: F.regexp_replace(c, tx.NON_WORD_RUN, " "))
+    assert got == [re.sub("[^a-zа-яё0-9]+", " ", t) for t in [*texts, "a\0b"]]
+
+
+def test_russian_texts_are_normalized_about_as_fast_as_markup_is_removed(spark):
+    text = F.concat(F.repeat(F.lit("чехол для телефона, новый "), 40), F.col("id").cast("string"))
+    rows = write_once(spark.range(0, 20_000, 1, 4).select(text.alias("x")), "made-up-texts")
+
+    def seconds(expr):
+        taken = []
+        for _ in range(3):
+            start = time.perf_counter()
+            rows.select(expr).write.format("noop").mode("overwrite").save()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(F.regexp_replace("x", tx.NON_WORD_RUN, " ")) < 5 * seconds(F.regexp_replace("x", "[ ,]+", " "))
+
+
 def test_normalize_is_idempotent(spark):
     values = ["  A  b--C ", "Ёлка, ЁЖ!", "x y", "", "123 45"]
     once = one_col(spark, values, tx.normalize_text)
